@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstate import DEFAULT_CUTOFF
+from eventstate.plans import analytics as A
 from eventstate.plans import outages as O
 from eventstate.sources.feeds import read_monitoring, read_provisioning
 
@@ -61,3 +62,139 @@ def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_periods(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return O.status_periods(read_monitoring(spark, tables_dir), cutoff)
+
+
+def _mon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_monitoring(spark, tables_dir)
+
+
+def _prov(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_provisioning(spark, tables_dir)
+
+
+def service_status_summary(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.service_status_summary(_mon(spark, tables_dir), cutoff)
+
+
+def customer_service_counts(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.customer_service_counts(_prov(spark, tables_dir), cutoff)
+
+
+def unprovisioned_services(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.unprovisioned_services(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def unmonitored_assignments(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.unmonitored_assignments(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def silent_services(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.silent_services(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def multi_service_customer_outages(
+    spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    return A.multi_service_customer_outages(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def segment_outage_stats(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.segment_outage_stats(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def customer_downtime_totals(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.customer_downtime_totals(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def downtime_by_segment_day(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.downtime_by_segment_day(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def repeat_outage_customers(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.repeat_outage_customers(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def sla_breaches(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.sla_breaches(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def segment_reclassified_outages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.segment_reclassified_outages(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def orphan_outages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.orphan_outages(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def open_outages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.open_outages(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def longest_outages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.longest_outages(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def most_failing_services(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.most_failing_services(_mon(spark, tables_dir), cutoff)
+
+
+def mtbf_by_service(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.mtbf_by_service(_mon(spark, tables_dir), cutoff)
+
+
+def outage_duration_percentiles(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.outage_duration_percentiles(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def outage_duration_histogram(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.outage_duration_histogram(_mon(spark, tables_dir), cutoff)
+
+
+def approx_outage_duration_quantiles(
+    spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    return A.approx_outage_duration_quantiles(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def approx_distinct_affected_customers(
+    spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    return A.approx_distinct_affected_customers(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def approx_frequent_failing_services(
+    spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    return A.approx_frequent_failing_services(_mon(spark, tables_dir), cutoff)
+
+
+def service_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.service_activity_span(_mon(spark, tables_dir))
+
+
+def service_availability(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.service_availability(_mon(spark, tables_dir), cutoff)
+
+
+def daily_downtime_by_service(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.daily_downtime_by_service(_mon(spark, tables_dir), cutoff)
+
+
+def hourly_down_services(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.hourly_down_services(_mon(spark, tables_dir), cutoff)
+
+
+def peak_concurrent_outages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.peak_concurrent_outages(_mon(spark, tables_dir), cutoff)
+
+
+def flapping_services(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.flapping_services(_mon(spark, tables_dir), cutoff)
+
+
+def merged_outages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.merged_outages(_mon(spark, tables_dir), cutoff)
+
+
+def daily_outage_anomalies(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.daily_outage_anomalies(_mon(spark, tables_dir), cutoff)

@@ -242,6 +242,7 @@ def asof_join(
     payload: Sequence[str],
     right_tiebreak: Sequence[str] = (),
     how: str = "inner",
+    matched: str | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Backward, inclusive as-of join without tolerance.
@@ -251,7 +252,8 @@ def asof_join(
     ordered by ``right_tiebreak`` ascending, NULL first.  The payload travels
     as one struct so a right row whose payload is all NULL (a tombstone) still
     wins over an older one.  ``how="inner"`` drops left rows without a match,
-    ``"left"`` keeps them with NULL payload.
+    ``"left"`` keeps them with NULL payload; ``matched`` names an optional
+    boolean output column telling whether a right row was found.
 
     The plan is a union and a bucketed running ``last``: linear in the input,
     with no range join and no per-pair blow-up.
@@ -286,6 +288,9 @@ def asof_join(
         out = out.where(F.col("__match").isNotNull())
     elif how != "left":
         raise ValueError(f"unsupported as-of join type: {how}")
+    extra = [F.col("__match").isNotNull().alias(matched)] if matched else []
     return out.select(
-        *[F.col(c) for c in left_cols], *[F.col(f"__match.{p}").alias(p) for p in payload]
+        *[F.col(c) for c in left_cols],
+        *[F.col(f"__match.{p}").alias(p) for p in payload],
+        *extra,
     )

@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventstate import DEFAULT_CUTOFF
 from eventstate.plans import analytics as A
+from eventstate.plans import graph as G
+from eventstate.plans import history as H
 from eventstate.plans import outages as O
-from eventstate.sources.feeds import read_monitoring, read_provisioning
+from eventstate.plans import quality as Q
+from eventstate.plans import report as R
+from eventstate.sources.feeds import (
+    read_monitoring,
+    read_provisioning,
+    read_raw_monitoring,
+    read_raw_provisioning,
+    read_report_requests,
+)
 
 
 def latest_status(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -198,3 +208,63 @@ def merged_outages(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_C
 
 def daily_outage_anomalies(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return A.daily_outage_anomalies(_mon(spark, tables_dir), cutoff)
+
+
+def monitoring_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.split_monitoring(read_raw_monitoring(spark, tables_dir))[1]
+
+
+def provisioning_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.split_provisioning(read_raw_provisioning(spark, tables_dir))[1]
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.duplicate_deliveries(read_raw_monitoring(spark, tables_dir), read_raw_provisioning(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_arrivals(_mon(spark, tables_dir))
+
+
+def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.file_ingest_audit(read_raw_monitoring(spark, tables_dir), read_raw_provisioning(spark, tables_dir))
+
+
+def loaded_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.loaded_event_counts(_mon(spark, tables_dir), _prov(spark, tables_dir))
+
+
+def assignment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.assignment_history(_prov(spark, tables_dir))
+
+
+def provisioning_before_outage(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return H.provisioning_before_outage(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def status_at_provisioning(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return H.status_at_provisioning(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def provisioned_while_down(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return H.provisioned_while_down(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def customer_downtime_exposure(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return H.customer_downtime_exposure(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
+def linked_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.linked_customer_groups(_prov(spark, tables_dir))
+
+
+def status_at_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.status_at_cutoffs(_mon(spark, tables_dir), read_report_requests(spark, tables_dir))
+
+
+def affected_at_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.affected_at_cutoffs(_mon(spark, tables_dir), _prov(spark, tables_dir), read_report_requests(spark, tables_dir))
+
+
+def request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.request_reports(_mon(spark, tables_dir), _prov(spark, tables_dir), read_report_requests(spark, tables_dir))

@@ -362,3 +362,81 @@ INGEST_MONITORING_SQL = with_ctes(MON_CTE) + "SELECT time, service_id, status, s
 INGEST_PROVISIONING_SQL = with_ctes(PROV_CTE) + (
     "SELECT time, service_id, customer_id, segment, source_file, line_no FROM prov"
 )
+
+INGEST_RESTART_SQL = INGEST_MONITORING_SQL
+
+# Periods over all rows with no cutoff: a period no UP has ended stays open (NULL end).
+_OPEN_PERIODS_CTE = """considered_all AS (
+  SELECT DISTINCT service_id, time, status FROM mon
+  WHERE service_id IS NOT NULL AND time IS NOT NULL AND status IN ('UP', 'DOWN')),
+open_periods AS (
+  SELECT service_id, min(time) AS downtime_start, recovered AS downtime_end
+  FROM (SELECT d.service_id, d.time,
+               (SELECT min(u.time) FROM considered_all u
+                WHERE u.service_id = d.service_id AND u.status = 'UP' AND u.time >= d.time) AS recovered
+        FROM considered_all d WHERE d.status = 'DOWN')
+  GROUP BY service_id, recovered)"""
+
+STREAMING_OUTAGE_PERIODS_SQL = with_ctes(MON_CTE, _OPEN_PERIODS_CTE) + f"""
+SELECT service_id, downtime_start, downtime_end,
+       {_sec('downtime_end')} - {_sec('downtime_start')} AS duration_seconds
+FROM open_periods"""
+
+OUTAGE_PERIODS_MERGE_SQL = STREAMING_OUTAGE_PERIODS_SQL
+
+ASSIGNMENT_HISTORY_MERGE_SQL = ASSIGNMENT_HISTORY_SQL
+
+STREAMING_AFFECTED_CUSTOMERS_SQL = with_ctes(MON_CTE, PROV_CTE) + f"""
+, st AS (SELECT service_id, arg_max_null(status, (time, status)) AS status
+         FROM mon WHERE service_id IS NOT NULL AND time IS NOT NULL GROUP BY service_id),
+asg AS (SELECT service_id, arg_max_null(customer_id, (time, customer_id, segment)) AS customer_id,
+               arg_max_null(segment, (time, customer_id, segment)) AS segment
+        FROM prov WHERE service_id IS NOT NULL AND time IS NOT NULL GROUP BY service_id)
+SELECT a.customer_id, a.service_id, a.segment FROM st JOIN asg a USING (service_id)
+WHERE st.status = 'DOWN' AND a.{_REAL}"""
+
+REQUEST_REPORTS_SQL = with_ctes(MON_CTE, PROV_CTE, _REQUESTS_CTE, _OPEN_PERIODS_CTE, PROV_LAST_AT_INSTANT_CTE) + f"""
+, attributed AS (SELECT p.*, v.customer_id, v.segment FROM open_periods p ASOF JOIN prov_instant v
+                   ON p.service_id = v.service_id AND p.downtime_start >= v.time),
+st AS (SELECT r.request_id, m.service_id, arg_max_null(m.status, (m.time, m.status)) AS status
+       FROM requests r JOIN mon m ON m.service_id IS NOT NULL AND m.time <= r.cutoff GROUP BY ALL),
+asg AS (SELECT r.request_id, p.service_id,
+               arg_max_null(p.customer_id, (p.time, p.customer_id, p.segment)) AS customer_id
+        FROM requests r JOIN prov p ON p.service_id IS NOT NULL AND p.time <= r.cutoff GROUP BY ALL),
+affected AS (SELECT st.request_id, count(*) AS n FROM st JOIN asg USING (request_id, service_id)
+             WHERE st.status = 'DOWN' AND asg.{_REAL} GROUP BY st.request_id),
+stats AS (SELECT r.request_id, count(*) AS outages,
+                 avg({_sec('CASE WHEN a.downtime_end <= r.cutoff THEN a.downtime_end ELSE r.cutoff END')}
+                     - {_sec('a.downtime_start')}) AS mean_d,
+                 max({_sec('CASE WHEN a.downtime_end <= r.cutoff THEN a.downtime_end ELSE r.cutoff END')}
+                     - {_sec('a.downtime_start')}) AS max_d
+          FROM requests r JOIN attributed a
+            ON a.downtime_start <= r.cutoff AND a.segment = coalesce(r.segment, 'BUSINESS') AND a.{_REAL}
+          GROUP BY r.request_id)
+SELECT r.request_id, r.cutoff, r.cutoff IS NOT NULL AS valid,
+       CASE WHEN r.cutoff IS NOT NULL THEN coalesce(r.segment, 'BUSINESS') END AS segment,
+       CASE WHEN r.cutoff IS NOT NULL THEN coalesce(f.n, 0) END AS affected_customers,
+       CASE WHEN r.cutoff IS NOT NULL THEN coalesce(s.outages, 0) END AS outages,
+       CAST(s.mean_d AS DOUBLE) AS mean_duration_seconds, s.max_d AS max_duration_seconds
+FROM requests r LEFT JOIN affected f USING (request_id) LEFT JOIN stats s USING (request_id)"""
+
+OUTAGE_REPORT_SQL = with_ctes(*_ATTRIBUTED, BUSINESS_OUTAGES_CTE, LATEST_STATUS_CTE, ACTIVE_ASSIGNMENTS_CTE,
+                              AFFECTED_CUSTOMERS_CTE) + """
+SELECT (SELECT count(*) FROM monitoring) AS monitoring_events,
+       (SELECT count(*) FROM provisioning) AS provisioning_events,
+       (SELECT count(*) FROM affected_customers) AS affected_customers,
+       (SELECT count(*) FROM business_outages) AS business_outages,
+       (SELECT CAST(avg(duration_seconds) AS DOUBLE) FROM business_outages) AS mean_duration_seconds,
+       (SELECT max(duration_seconds) FROM business_outages) AS max_duration_seconds"""
+
+CUSTOMER_DOWNTIME_EXPOSURE_SQL = with_ctes(MON_CTE, PROV_CTE, OUTAGE_PERIODS_CTE) + f"""
+, history AS ({ASSIGNMENT_HISTORY_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1)})),
+held AS (SELECT service_id, customer_id, {_sec('valid_from')} AS f,
+                least(coalesce({_sec('valid_to')}, {_sec(CUTOFF_SQL)}), {_sec(CUTOFF_SQL)}) AS t
+         FROM history WHERE NOT is_tombstone),
+pairs AS (SELECT h.customer_id, h.service_id,
+                 least(h.t, {_sec('p.downtime_end')}) - greatest(h.f, {_sec('p.downtime_start')}) AS secs
+          FROM held h JOIN outage_periods p USING (service_id)),
+per_service AS (SELECT customer_id, service_id, sum(secs) AS secs FROM pairs WHERE secs > 0 GROUP BY ALL)
+SELECT customer_id, sum(secs) AS exposed_seconds, count(*) AS services FROM per_service
+WHERE secs > 0 GROUP BY customer_id"""

@@ -50,14 +50,16 @@ def latest_per_key(
 
     ``order`` is compared as a struct (ascending, NULL first), so list the event
     time first and the tie-breaks after it.  Runs as a partial plus final
-    aggregate: no window, no full sort, no skew hot spot.
+    aggregate: no window, no full sort, no skew hot spot.  The maximum of one
+    struct holding the ordering followed by the values is the same as
+    ``max_by`` but cheaper.
     """
-    ordering = F.struct(*[_col(o) for o in order])
-    payload = F.struct(*[F.col(v) for v in values])
+    fields = [_col(o).alias(f"__o{i}") for i, o in enumerate(order)]
+    fields += [F.col(v).alias(f"__v{i}") for i, v in enumerate(values)]
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(payload, ordering).alias("__latest"))
-        .select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
+        .agg(F.max(F.struct(*fields)).alias("__latest"))
+        .select(*keys, *[F.col(f"__latest.__v{i}").alias(v) for i, v in enumerate(values)])
     )
 
 

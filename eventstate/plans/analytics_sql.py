@@ -320,30 +320,30 @@ _REQUESTS_CTE = (
 )
 
 STATUS_AT_CUTOFFS_SQL = with_ctes(MON_CTE, _REQUESTS_CTE) + """
-SELECT r.request_id, m.service_id, arg_max_null(m.status, (m.time, m.status)) AS status
+SELECT r.request_id, m.service_id, arg_max_null(m.status, (m.time, m.status IS NOT NULL, m.status)) AS status
 FROM requests r JOIN mon m ON m.service_id IS NOT NULL AND m.time <= r.cutoff
 WHERE r.cutoff IS NOT NULL GROUP BY r.request_id, m.service_id"""
 
 AFFECTED_AT_CUTOFFS_SQL = with_ctes(MON_CTE, PROV_CTE, _REQUESTS_CTE) + f"""
-, st AS (SELECT r.request_id, m.service_id, arg_max_null(m.status, (m.time, m.status)) AS status
+, st AS (SELECT r.request_id, m.service_id, arg_max_null(m.status, (m.time, m.status IS NOT NULL, m.status)) AS status
          FROM requests r JOIN mon m ON m.service_id IS NOT NULL AND m.time <= r.cutoff
          WHERE r.cutoff IS NOT NULL GROUP BY ALL),
 asg AS (SELECT r.request_id, p.service_id,
-               arg_max_null(p.customer_id, (p.time, p.customer_id, p.segment)) AS customer_id,
-               arg_max_null(p.segment, (p.time, p.customer_id, p.segment)) AS segment
+               arg_max_null(p.customer_id, (p.time, p.customer_id IS NOT NULL, p.customer_id, p.segment IS NOT NULL, p.segment)) AS customer_id,
+               arg_max_null(p.segment, (p.time, p.customer_id IS NOT NULL, p.customer_id, p.segment IS NOT NULL, p.segment)) AS segment
         FROM requests r JOIN prov p ON p.service_id IS NOT NULL AND p.time <= r.cutoff
         WHERE r.cutoff IS NOT NULL GROUP BY ALL)
 SELECT a.request_id, a.customer_id, a.service_id, a.segment
 FROM st JOIN asg a USING (request_id, service_id) WHERE st.status = 'DOWN' AND a.{_REAL}"""
 
 STREAMING_LATEST_STATUS_SQL = with_ctes(MON_CTE) + """
-SELECT service_id, arg_max_null(status, (time, status)) AS status, max(time) AS time
+SELECT service_id, arg_max_null(status, (time, status IS NOT NULL, status)) AS status, max(time) AS time
 FROM mon WHERE service_id IS NOT NULL AND time IS NOT NULL GROUP BY service_id"""
 
 STREAMING_ACTIVE_ASSIGNMENTS_SQL = with_ctes(PROV_CTE) + f"""
 SELECT * FROM (
-  SELECT service_id, arg_max_null(customer_id, (time, customer_id, segment)) AS customer_id,
-         arg_max_null(segment, (time, customer_id, segment)) AS segment
+  SELECT service_id, arg_max_null(customer_id, (time, customer_id IS NOT NULL, customer_id, segment IS NOT NULL, segment)) AS customer_id,
+         arg_max_null(segment, (time, customer_id IS NOT NULL, customer_id, segment IS NOT NULL, segment)) AS segment
   FROM prov WHERE service_id IS NOT NULL AND time IS NOT NULL GROUP BY service_id)
 WHERE {_REAL}"""
 
@@ -387,10 +387,10 @@ OUTAGE_PERIODS_MERGE_SQL = STREAMING_OUTAGE_PERIODS_SQL
 ASSIGNMENT_HISTORY_MERGE_SQL = ASSIGNMENT_HISTORY_SQL
 
 STREAMING_AFFECTED_CUSTOMERS_SQL = with_ctes(MON_CTE, PROV_CTE) + f"""
-, st AS (SELECT service_id, arg_max_null(status, (time, status)) AS status
+, st AS (SELECT service_id, arg_max_null(status, (time, status IS NOT NULL, status)) AS status
          FROM mon WHERE service_id IS NOT NULL AND time IS NOT NULL GROUP BY service_id),
-asg AS (SELECT service_id, arg_max_null(customer_id, (time, customer_id, segment)) AS customer_id,
-               arg_max_null(segment, (time, customer_id, segment)) AS segment
+asg AS (SELECT service_id, arg_max_null(customer_id, (time, customer_id IS NOT NULL, customer_id, segment IS NOT NULL, segment)) AS customer_id,
+               arg_max_null(segment, (time, customer_id IS NOT NULL, customer_id, segment IS NOT NULL, segment)) AS segment
         FROM prov WHERE service_id IS NOT NULL AND time IS NOT NULL GROUP BY service_id)
 SELECT a.customer_id, a.service_id, a.segment FROM st JOIN asg a USING (service_id)
 WHERE st.status = 'DOWN' AND a.{_REAL}"""
@@ -398,10 +398,10 @@ WHERE st.status = 'DOWN' AND a.{_REAL}"""
 REQUEST_REPORTS_SQL = with_ctes(MON_CTE, PROV_CTE, _REQUESTS_CTE, _OPEN_PERIODS_CTE, PROV_LAST_AT_INSTANT_CTE) + f"""
 , attributed AS (SELECT p.*, v.customer_id, v.segment FROM open_periods p ASOF JOIN prov_instant v
                    ON p.service_id = v.service_id AND p.downtime_start >= v.time),
-st AS (SELECT r.request_id, m.service_id, arg_max_null(m.status, (m.time, m.status)) AS status
+st AS (SELECT r.request_id, m.service_id, arg_max_null(m.status, (m.time, m.status IS NOT NULL, m.status)) AS status
        FROM requests r JOIN mon m ON m.service_id IS NOT NULL AND m.time <= r.cutoff GROUP BY ALL),
 asg AS (SELECT r.request_id, p.service_id,
-               arg_max_null(p.customer_id, (p.time, p.customer_id, p.segment)) AS customer_id
+               arg_max_null(p.customer_id, (p.time, p.customer_id IS NOT NULL, p.customer_id, p.segment IS NOT NULL, p.segment)) AS customer_id
         FROM requests r JOIN prov p ON p.service_id IS NOT NULL AND p.time <= r.cutoff GROUP BY ALL),
 affected AS (SELECT st.request_id, count(*) AS n FROM st JOIN asg USING (request_id, service_id)
              WHERE st.status = 'DOWN' AND asg.{_REAL} GROUP BY st.request_id),

@@ -1,12 +1,7 @@
 """Customers linked through shared services, as connected components.
 
 Every service links all customers that ever appeared on it, so each service
-is a star: its customers point at the service's least customer.  Components
-are then found by min-label propagation over those edges with pointer
-jumping, one DataFrame round per step; lineage is cut after each round with
-``checkpoint()`` into the session's checkpoint folder so long chains stay
-cheap and survive lost executors.  Rounds stop when no label changes, which
-takes O(log diameter) steps with pointer jumping.
+is a star: its customers point at the service's least customer.
 """
 
 from __future__ import annotations
@@ -15,57 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstate.functions.predicates import is_real_customer
+from eventstate.operators.components import connected_components
 
 
 def customer_edges(prov: DataFrame) -> DataFrame:
-    """Undirected edges (a, b) between customers sharing a service, as a star per service."""
+    """Edges (a, b) between customers sharing a service, as a star per service."""
     pairs = prov.where(F.col("service_id").isNotNull() & is_real_customer("customer_id")).select(
         "service_id", "customer_id"
     ).distinct()
     hub = pairs.groupBy("service_id").agg(F.min("customer_id").alias("hub"))
-    star = pairs.join(hub, "service_id").select(F.col("customer_id").alias("a"), F.col("hub").alias("b"))
-    return star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def _require_checkpoint_dir(df: DataFrame) -> None:
-    """Use the checkpoint folder the cluster names; fail clearly when there is none."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before finding components")
-        sc.setCheckpointDir(configured)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, label)`` with label the least node of its component.
-
-    Each round: every node takes the least label among itself and its
-    neighbours, then jumps to its label's label.  Stops when nothing changes.
-    """
-    _require_checkpoint_dir(edges)
-    labels = edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        via_edges = (
-            edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-            .groupBy("a")
-            .agg(F.min("lb").alias("nl"))
-            .withColumnRenamed("a", "node")
-        )
-        stepped = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = (
-            stepped.alias("x")
-            .join(stepped.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-            .select(F.col("x.node").alias("node"), F.least("x.label", F.coalesce("y.label", "x.label")).alias("label"))
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels
+    return pairs.join(hub, "service_id").select(F.col("customer_id").alias("a"), F.col("hub").alias("b"))
 
 
 def linked_customer_groups(prov: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pandas as pd
 
+from eventstate.operators.components import connected_components
 from eventstate.plans.graph import linked_customer_groups
 from eventstate.sources.feeds import read_provisioning
 from tests.helpers import prov
@@ -58,3 +59,19 @@ def test_chain_through_three_services(spark):
         "c1": ("c1", 4), "c2": ("c1", 4), "c3": ("c1", 4), "c9": ("c1", 4),
         "c7": ("c7", 1), "c5": ("c5", 1),
     }
+
+
+def test_long_chains_become_one_group(spark):
+    """Ids fall away from the least customer, which defeats plain label propagation."""
+    n = 400
+    chain = [(f"c{n - i:05d}" if i else "a", f"c{n - i - 1:05d}") for i in range(n)]
+    labels = connected_components(spark.createDataFrame(chain, "a string, b string")).collect()
+    assert len(labels) == n + 1
+    assert {r.label for r in labels} == {"a"}
+
+
+def test_components_of_odd_edges(spark):
+    edges = [(5, 5), (1, 2), (2, 1), (1, 2), (None, 3), (9, 8), (7, 9)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 1), (5, 5), (7, 7), (8, 7), (9, 7)]
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0

@@ -1,21 +1,31 @@
-"""Cutting a plan's lineage through files that every executor can read."""
+"""Intermediate results in files that every executor can read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
 
+from pyspark.sql import DataFrame, SparkSession
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's checkpoint folder.
 
-    The folder is the one ``spark.checkpoint.dir`` names, so the rows outlive
-    the executors that made them.  Raises ``RuntimeError`` when the session
-    names none.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, as ``spark.checkpoint.dir`` names it.
+
+    A session that runs in this process alone may leave it unset and gets a
+    temporary folder; on a cluster that raises ``RuntimeError``.
     """
-    sc = df.sparkSession.sparkContext
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and sc.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        sc.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder.
+
+    Its rows outlive the executors that made them, and later plans start there.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint()

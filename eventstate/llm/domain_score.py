@@ -69,18 +69,31 @@ def count_models(docs: DataFrame, order: int = ORDER) -> Models:
     """Both models from ``docs (text, is_target)``; all of its texts are background."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, order, 1 << TABLE_BITS), dtype=np.uint32)  # a task reads far less than 4 GB
+        counts = np.zeros((2, order, 1 << TABLE_BITS), dtype=np.int64)
+        waiting: tuple[list, list] = ([], [])
+
+        def add_up(least: int) -> None:
+            """Counts the places that wait, of all texts and of target texts, if there are enough."""
+            for row, listed in enumerate(waiting):
+                if sum(len(places[0]) for places in listed) > least:
+                    for k in range(order):
+                        together = np.concatenate([places[k] for places in listed])
+                        counts[row, k] += np.bincount(together, minlength=1 << TABLE_BITS)
+                    listed.clear()
+
         for batch in batches:
             for text, is_target in zip(batch.column(0), batch.column(1)):
                 for data, lead in _pieces(text.as_py(), order):
-                    for k, places in enumerate(ngram_places(data, order)):
-                        np.add.at(counts[0, k], places[lead:], 1)
-                        if is_target.as_py():
-                            np.add.at(counts[1, k], places[lead:], 1)
+                    places = [p[lead:].astype(np.int32) for p in ngram_places(data, order)]
+                    waiting[0].append(places)
+                    if is_target.as_py():
+                        waiting[1].append(places)
+                    add_up(PIECE)
+        add_up(0)
         for k in range(order):
             seen = np.flatnonzero(counts[0, k])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seen + (k << TABLE_BITS)), *(pa.array(c[k, seen].astype(np.int64)) for c in counts)],
+                [pa.array(seen + (k << TABLE_BITS)), *(pa.array(c[k, seen]) for c in counts)],
                 names=["gram", "background", "target"],
             )
 
@@ -132,7 +145,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     """
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ids = target_ids.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("target_id")).distinct()
-    marked = marked.join(ids, F.col("doc_id") == F.col("target_id"), "left").withColumn("is_target", F.col("target_id").isNotNull())
+    # The ids grow with the corpus, so they are never sent to every task.
+    marked = marked.join(ids.hint("merge"), F.col("doc_id") == F.col("target_id"), "left").withColumn("is_target", F.col("target_id").isNotNull())
     models = docs.sparkSession.sparkContext.broadcast(count_models(marked))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,9 +154,10 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     ).select("id", "fingerprint", F.xxhash64("route").alias("subtree"))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        given = list(batches)
+        if not given:
             return
+        table = pa.Table.from_batches(given)
         ids, codes, subtree = (table.column(c).to_numpy() for c in ("id", "fingerprint", "subtree"))
         codes = codes.view(np.uint64)
         order = np.lexsort((codes, subtree))

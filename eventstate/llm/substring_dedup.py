@@ -142,9 +142,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(list(batches))
-        if not shard.num_rows:
+        given = list(batches)
+        if not given:
             return
+        shard = pa.Table.from_batches(given)
         texts = list(zip(shard.column("bytes").to_pylist(), shard.column("several").to_pylist()))
         runs = [[{"from": a, "to": b} for a, b in _runs(mask)] for mask in repeated_windows(texts, length)]
         yield pa.RecordBatch.from_arrays(

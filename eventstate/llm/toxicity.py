@@ -84,14 +84,15 @@ def train(
     swaps: Sequence[tuple[int, int]],
     ridge: float = 1e-4,
     fairness: float = 10.0,
-    steps: int = 200,
+    steps: int = 400,
 ) -> tuple[dict[int, float], float]:
     """Weights by word hash and the intercept.
 
     Only words that tell the classes apart get weights (see ``LEAST_LIFT``):
     long texts hold more words of any sort, which must not count.  Minimises log loss + ridge * |w|^2 + fairness * mean of (w[term] -
     w[replacement])^2 over ``swaps`` by gradient steps scaled for each weight.
-    Both classes weigh alike, as toxic documents are rare.  With no rows, or
+    Both classes count as often as they occur, so a text without telling words
+    scores as low as toxic texts are rare.  With no rows, or
     rows of one class only, the weights are empty and the intercept gives the
     share of that class.
     """
@@ -107,13 +108,11 @@ def train(
     place, docs = place[known], docs[known]
     pairs = np.searchsorted(vocabulary, np.array(swaps, dtype=np.int64).reshape(-1, 2))
 
-    share = labels.mean()
-    importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     weights, bias = np.zeros(len(vocabulary)), 0.0
     squares, bias_squares = np.full(len(vocabulary), 1e-12), 1e-12
     for _ in range(steps):
         margin = bias + np.bincount(docs, weights[place], minlength=len(labels))
-        error = importance * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels)
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(labels)
         slope = np.bincount(place, error[docs], minlength=len(vocabulary)) + 2 * ridge * weights / len(vocabulary)
         if len(pairs):
             change = 2 * fairness * (weights[pairs[:, 0]] - weights[pairs[:, 1]]) / len(pairs)

@@ -8,9 +8,12 @@ functions they wrap live in :mod:`eventstate.plans`.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstate import DEFAULT_CUTOFF
+from eventstate.operators.lineage import shared_folder
 from eventstate.plans import analytics as A
 from eventstate.plans import graph as G
 from eventstate.plans import history as H
@@ -210,12 +213,19 @@ def daily_outage_anomalies(spark: SparkSession, tables_dir: str, cutoff: str = D
     return A.daily_outage_anomalies(_mon(spark, tables_dir), cutoff)
 
 
-def monitoring_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.split_monitoring(read_raw_monitoring(spark, tables_dir))[1]
+def _write_split(spark: SparkSession, split: tuple[DataFrame, DataFrame], out_dir: str | None) -> DataFrame:
+    """Writes ``clean`` and ``quarantine`` below ``out_dir`` (a new shared folder if none) and returns the latter."""
+    folder = out_dir or f"{shared_folder(spark)}/split-{uuid4().hex}"
+    Q.write_split(*split, f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def monitoring_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _write_split(spark, Q.split_monitoring(read_raw_monitoring(spark, tables_dir)), out_dir)
 
 
-def provisioning_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.split_provisioning(read_raw_provisioning(spark, tables_dir))[1]
+def provisioning_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _write_split(spark, Q.split_provisioning(read_raw_provisioning(spark, tables_dir)), out_dir)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the time buckets used to split each key's sequence (one hour).
-DEFAULT_BUCKET_SECONDS = 3600
+# Width of the time buckets that split each key's sequence (two weeks).
+DEFAULT_BUCKET_SECONDS = 14 * 86400
 
 _BUCKET = "__bucket"
 _EDGE = "__edge"

@@ -87,7 +87,7 @@ def unprovisioned_services(mon: DataFrame, prov: DataFrame, cutoff: Cutoff = DEF
 
 def unmonitored_assignments(mon: DataFrame, prov: DataFrame, cutoff: Cutoff = DEFAULT_CUTOFF) -> DataFrame:
     """Active assignments whose service has no observation at or before the cutoff."""
-    observed = filter_cutoff(keyed_rows(mon), cutoff).select("service_id")
+    observed = filter_cutoff(keyed_rows(mon), cutoff).select("service_id").distinct()
     return active_assignments(prov, cutoff).join(observed, "service_id", "left_anti")
 
 

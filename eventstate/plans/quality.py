@@ -152,7 +152,9 @@ def file_ingest_audit(raw_mon: DataFrame, raw_prov: DataFrame) -> DataFrame:
 
 
 def loaded_event_counts(mon: DataFrame, prov: DataFrame) -> DataFrame:
-    """Rows landed per feed, before any cutoff, repeated lines and bad rows included."""
-    return mon.select(F.lit("monitoring").alias("stream")).unionByName(
-        prov.select(F.lit("provisioning").alias("stream"))
-    ).groupBy("stream").agg(F.count(F.lit(1)).alias("events"))
+    """Rows landed per feed, before any cutoff, repeated lines and bad rows included; an empty feed counts 0."""
+
+    def events(feed: DataFrame, stream: str) -> DataFrame:
+        return feed.agg(F.count(F.lit(1)).alias("events")).select(F.lit(stream).alias("stream"), "events")
+
+    return events(mon, "monitoring").unionByName(events(prov, "provisioning"))

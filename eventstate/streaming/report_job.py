@@ -50,10 +50,10 @@ def run_outage_report(
         .unionByName(part(business, 3, "duration_seconds"))
     )
     return every.agg(
-        F.sum("c0").cast("long").alias("monitoring_events"),
-        F.sum("c1").cast("long").alias("provisioning_events"),
-        F.sum("c2").cast("long").alias("affected_customers"),
-        F.sum("c3").cast("long").alias("business_outages"),
+        F.coalesce(F.sum("c0"), F.lit(0)).cast("long").alias("monitoring_events"),
+        F.coalesce(F.sum("c1"), F.lit(0)).cast("long").alias("provisioning_events"),
+        F.coalesce(F.sum("c2"), F.lit(0)).cast("long").alias("affected_customers"),
+        F.coalesce(F.sum("c3"), F.lit(0)).cast("long").alias("business_outages"),
         F.avg("d").cast("double").alias("mean_duration_seconds"),
         F.max("d").cast("long").alias("max_duration_seconds"),
     )

@@ -36,6 +36,8 @@ SEED_BITS = 5
 STRETCH = 1 << 22
 #: Bytes to sort in one shard.
 SHARD_BYTES = 3_000_000
+#: Sorted suffixes that are compared with their neighbours at once.
+NEIGHBOURS = 1 << 20
 
 
 def _signed(value: int) -> int:
@@ -76,12 +78,18 @@ def repeated_windows(texts: list[tuple[bytes, bool]], length: int = LENGTH) -> l
     """
     joined = b"\xfe".join(text for text, _ in texts)  # no UTF-8 text holds this byte
     repeated = np.zeros(len(joined) + 1, dtype=bool)
-    last, window = -1, None
-    for at in suffix_order(joined):
-        following = joined[at : at + length]
-        if following == window:
-            repeated[last] = repeated[at] = True
-        last, window = at, following if len(following) == length else None
+    order = suffix_order(joined)
+    # The eight bytes from each place on as one number.
+    eights = np.ndarray(max(0, len(joined) - 7), dtype="<u8", buffer=joined, strides=(1,))
+    for first in range(0, len(order) - 1, NEIGHBOURS):
+        part = np.array(order[first : first + NEIGHBOURS + 1])
+        part, following = part[:-1], part[1:]
+        whole = np.maximum(part, following) + length <= len(joined)
+        part, following = part[whole], following[whole]
+        for step in (*range(0, length - 8, 8), length - 8):
+            same = eights[part + step] == eights[following + step]
+            part, following = part[same], following[same]
+        repeated[part] = repeated[following] = True
     masks, at = [], 0
     for text, several in texts:
         starts = max(0, len(text) - length + 1)

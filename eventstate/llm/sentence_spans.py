@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from eventstate.llm.text import read_table
+from eventstate.llm.text import join_groups_evenly, read_table
 
 #: A run has at least two sentences and so many words ...
 LEAST_WORDS = 13
@@ -105,7 +105,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         .where("places > 1")
     )
     return (
-        runs.join(origins, "run")
+        join_groups_evenly(runs, origins, ["run"])
         .where(F.struct("doc_id", "first") != F.col("origin"))
         .select("doc_id", "first", "end", F.col("origin.doc_id").alias("first_doc_id"))
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from eventstate.llm.suffix_order import suffix_order
-from eventstate.llm.text import read_table
+from eventstate.llm.text import join_groups_evenly, read_table
 from eventstate.operators.lineage import saved
 
 LENGTH = 200
@@ -124,13 +124,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     )
 
     found = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, windows long, key long, content long")
-    shared_keys = found.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("key")
-    candidates = saved(found.join(shared_keys, "key"))
+    shared_keys = found.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    candidates = saved(join_groups_evenly(found, shared_keys, ["key"]))
     distinct = candidates.groupBy("key", "content").agg(
-        F.min(F.struct("doc_id", "start", "windows")).alias("of"), (F.count(F.lit(1)) > 1).alias("several")
+        F.min(F.struct("doc_id", "start", "windows")).alias("of"), F.count(F.lit(1)).alias("places")
     )
     wanted = distinct.groupBy("of.doc_id").agg(
-        F.collect_list(F.struct("key", "content", "of.start", "of.windows", "several")).alias("pieces")
+        F.collect_list(F.struct("key", "content", "of.start", "of.windows", "places")).alias("pieces")
     )
     size = distinct.agg(F.sum(F.col("of.windows") + length)).first()[0] or 0
 
@@ -139,14 +139,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for first in range(0, whole.num_rows, 64):
                 batch = whole.slice(first, 64)
                 rows = [
-                    (p["key"], p["content"], p["several"], data[p["start"] : p["start"] + p["windows"] + length - 1])
+                    (p["key"], p["content"], p["places"], data[p["start"] : p["start"] + p["windows"] + length - 1])
                     for text, listed in zip(batch.column("text").to_pylist(), batch.column("pieces").to_pylist())
                     for data in [text.encode()]
                     for p in listed
                 ]
-                kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, kind) for kind, v in zip(kinds, zip(*rows))], names=["key", "content", "several", "bytes"]
+                    [pa.array(v, kind) for kind, v in zip(kinds, zip(*rows))], names=["key", "content", "places", "bytes"]
                 )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,27 +154,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if not given:
             return
         shard = pa.Table.from_batches(given)
-        texts = list(zip(shard.column("bytes").to_pylist(), shard.column("several").to_pylist()))
+        texts = [(b, n > 1) for b, n in zip(shard.column("bytes").to_pylist(), shard.column("places").to_pylist())]
         runs = [[{"from": a, "to": b} for a, b in _runs(mask)] for mask in repeated_windows(texts, length)]
         yield pa.RecordBatch.from_arrays(
             [
                 shard.column("key").combine_chunks(),
                 shard.column("content").combine_chunks(),
+                shard.column("places").combine_chunks(),
                 pa.array(runs, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))),
             ],
-            names=["of_key", "of_content", "runs"],
+            names=["key", "content", "places", "runs"],
         )
 
     runs = (
         docs.select("doc_id", "text")
         .join(wanted, "doc_id")
-        .mapInArrow(read, "key long, content long, several boolean, bytes binary")
+        .mapInArrow(read, "key long, content long, places long, bytes binary")
         .repartition(size // SHARD_BYTES + 1, "key")
-        .mapInArrow(sort, "of_key long, of_content long, runs array<struct<from: long, to: long>>")
+        .mapInArrow(sort, "key long, content long, places long, runs array<struct<from: long, to: long>>")
         .where(F.size("runs") > 0)
     )
     return (
-        candidates.join(runs, (F.col("key") == F.col("of_key")) & (F.col("content") == F.col("of_content")))
+        join_groups_evenly(candidates, runs, ["key", "content"])
         .select("doc_id", "start", F.explode("runs").alias("run"))
         .select("doc_id", (F.col("start") + F.col("run.from")).alias("start"), (F.col("start") + F.col("run.to") + length - 1).alias("end"))
     )

@@ -6,6 +6,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventstate.operators.lineage import saved
 
 #: One run of ASCII white space, as Java and Python patterns both read it.
 WHITE = r"[\x20\x09-\x0D]+"
@@ -17,6 +20,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def join_groups_evenly(rows: DataFrame, groups: DataFrame, on: list[str], shares: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, some of which may hold a large part of all rows.
+
+    ``groups`` has one row for each value of ``on`` and tells in ``places`` how
+    many rows belong to it.  The rows of a group with more than one in ``shares``
+    of them all are dealt out over copies of the group.  There are fewer such
+    groups than ``shares``, so their keys may be broadcast.
+    """
+    groups = saved(groups)
+    total = groups.agg(F.sum("places")).first()[0] or 1
+    copies = F.ceil(F.col("places") * shares / total).cast("int")
+    common = groups.where(copies > 1).select(*on, copies.alias("_copies"))
+    dealt = rows.join(F.broadcast(common), on, "left").withColumn(
+        "_copy", F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_copies"), F.lit(0)).cast("int")
+    )
+    copied = groups.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(copied, [*on, "_copy"]).drop("_copies", "_copy", "places")
+
+
 def by_rows(
     schema: pa.Schema, handle: Callable[[Iterable[tuple]], Iterable[tuple]], most_rows: int = 1024
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

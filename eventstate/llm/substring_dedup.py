@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from eventstate.llm.suffix_order import suffix_order
-from eventstate.llm.text import join_groups_evenly, read_table
-from eventstate.operators.lineage import saved
+from eventstate.llm.text import join_groups_evenly, read_table, written
 
 LENGTH = 200
 #: Length of the strings whose hashes make keys; as a power of two.
@@ -125,7 +124,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     found = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, windows long, key long, content long")
     shared_keys = found.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    candidates = saved(join_groups_evenly(found, shared_keys, ["key"]))
+    candidates = written(join_groups_evenly(found, shared_keys, ["key"]))
     distinct = candidates.groupBy("key", "content").agg(
         F.min(F.struct("doc_id", "start", "windows")).alias("of"), F.count(F.lit(1)).alias("places")
     )

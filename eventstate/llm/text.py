@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstate.operators.lineage import saved
+from eventstate.operators.lineage import saved, shared_folder
 
 #: One run of ASCII white space, as Java and Python patterns both read it.
 WHITE = r"[\x20\x09-\x0D]+"
@@ -20,6 +21,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder, which takes less space than a checkpoint of many rows."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_groups_evenly(rows: DataFrame, groups: DataFrame, on: list[str], shares: int = 1000) -> DataFrame:
     """Inner join of ``rows`` with ``groups``, some of which may hold a large part of all rows.
 

@@ -7,8 +7,9 @@ shards that keep equal strings together: every window of ``length`` bytes belong
 the least hash of the shorter strings in it, its key, which depends on its bytes alone.
 A stretch of windows with one key is a piece.
 
-Pieces whose key stands only once can't repeat and stop there.  Of equal pieces
-one is sorted for all, together with their number.  Each shard sorts its
+Pieces whose key stands only once can't repeat and stop there.  Where all pieces of a
+key are equal, each of their windows repeats, which leaves nothing to sort.  Among the
+others, one of equal pieces is sorted for all, together with their number.  Each shard sorts its
 suffixes with :mod:`eventstate.llm.suffix_order`, whose queues live on disk, and
 compares neighbours; the repeated windows then go back to all documents that
 hold the piece.
@@ -30,7 +31,7 @@ from eventstate.llm.text import join_groups_evenly, read_table, written
 
 LENGTH = 200
 #: Length of the strings whose hashes make keys; as a power of two.
-SEED_BITS = 5
+SEED_BITS = 6
 #: Bytes of a text that are looked at together; longer texts are cut with an overlap.
 STRETCH = 1 << 22
 #: Bytes to sort in one shard.
@@ -123,8 +124,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     )
 
     found = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, windows long, key long, content long")
-    shared_keys = found.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    candidates = written(join_groups_evenly(found, shared_keys, ["key"]))
+    shared_keys = (
+        found.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("places"), (F.min("content") != F.max("content")).alias("differ"))
+        .where("places > 1")
+    )
+    shared = written(join_groups_evenly(found, shared_keys, ["key"]))
+    equal = shared.where(~F.col("differ")).select(
+        "doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")
+    )
+    candidates = shared.where("differ").drop("differ")
     distinct = candidates.groupBy("key", "content").agg(
         F.min(F.struct("doc_id", "start", "windows")).alias("of"), F.count(F.lit(1)).alias("places")
     )
@@ -173,11 +182,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .mapInArrow(sort, "key long, content long, places long, runs array<struct<from: long, to: long>>")
         .where(F.size("runs") > 0)
     )
-    return (
+    compared = (
         join_groups_evenly(candidates, runs, ["key", "content"])
         .select("doc_id", "start", F.explode("runs").alias("run"))
         .select("doc_id", (F.col("start") + F.col("run.from")).alias("start"), (F.col("start") + F.col("run.to") + length - 1).alias("end"))
     )
+    return equal.unionByName(compared)
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -6,7 +6,8 @@ position (whatever the header calls the columns), so the provisioning
 line carries the drop file and line number it came from.  An unquoted empty
 field is NULL and a quoted ``""`` is empty text, so both tombstone forms
 survive.  Landing parses ``time`` (NULL when malformed, row kept) and
-renames ``customer_segment`` to ``segment``.
+renames ``customer_segment`` to ``segment``.  Landed tables are partitioned by the UTC
+day of the event, so a read up to a cutoff never opens later days.
 
 Each landing query owns a durable checkpoint next to its output: a rerun
 picks up only new files, a stopped run resumes where it committed, and the
@@ -16,11 +17,14 @@ Parquet sink's commit log makes every batch land exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from eventstate.functions.timeparse import cutoff_literal, utc_day
 from eventstate.sources.feeds import (
     MONITORING_SCHEMA,
     PROVISIONING_SCHEMA,
@@ -42,6 +46,9 @@ PROVISIONING_FEED_SCHEMA = StructType(
 # Never present in the data: lets a quoted "" stay empty text while a bare empty field is NULL.
 NULL_MARKER = "\u0000"
 
+# Partition column of landed tables; NULL for lines without a valid time.
+EVENT_DAY = "event_day"
+
 
 def feed_stream(
     spark: SparkSession,
@@ -83,7 +90,9 @@ def land_stream(
     """Start landing a stream as typed Parquet; drains what is available, then stops."""
     writer = (
         normalize(stream)
+        .withColumn(EVENT_DAY, utc_day("time"))
         .writeStream.format("parquet")
+        .partitionBy(EVENT_DAY)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
@@ -105,9 +114,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         raise
 
 
-def read_landed(spark: SparkSession, out_path: str, schema: StructType) -> DataFrame:
-    """Batch read of a landed table through the sink's commit log; empty input gives an empty table."""
-    return spark.read.schema(schema).parquet(out_path)
+def read_landed(spark: SparkSession, out_path: str, schema: StructType, until: str | datetime | None = None) -> DataFrame:
+    """Batch read of a landed table through the sink's commit log; empty input gives an empty table.
+
+    With ``until``, days after that instant are not read, nor are lines
+    without a valid time; rows later on its own day are still there.
+    """
+    landed = spark.read.schema(StructType([*schema.fields, StructField(EVENT_DAY, DateType())])).parquet(out_path)
+    if until is not None:
+        landed = landed.where(F.col(EVENT_DAY) <= utc_day(cutoff_literal(until)))
+    return landed.select(*schema.fieldNames())
 
 
 def ingest_monitoring(

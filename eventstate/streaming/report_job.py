@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from eventstate import DEFAULT_CUTOFF
 from eventstate.functions.timeparse import parse_cutoff
 from eventstate.plans.outages import affected_customers, business_outages, duration_stats
-from eventstate.streaming.feeds import ingest_feeds
+from eventstate.sources.feeds import MONITORING_SCHEMA, PROVISIONING_SCHEMA
+from eventstate.streaming.feeds import ingest_feeds, read_landed
 
 RESULT_TABLES = ("affected_customers", "business_outages", "business_outage_stats")
 
@@ -30,10 +31,12 @@ def run_outage_report(
     """Run the job; result tables go to ``work_dir/results/<name>``."""
     parse_cutoff(cutoff)
     mon, prov = ingest_feeds(spark, monitoring_input, provisioning_input, f"{work_dir}/landed")
+    mon_until = read_landed(spark, f"{work_dir}/landed/monitoring", MONITORING_SCHEMA, until=cutoff)
+    prov_until = read_landed(spark, f"{work_dir}/landed/provisioning", PROVISIONING_SCHEMA, until=cutoff)
     results = f"{work_dir}/results"
 
-    affected_customers(mon, prov, cutoff).write.mode("overwrite").parquet(f"{results}/affected_customers")
-    business_outages(mon, prov, cutoff, segment).write.mode("overwrite").parquet(f"{results}/business_outages")
+    affected_customers(mon_until, prov_until, cutoff).write.mode("overwrite").parquet(f"{results}/affected_customers")
+    business_outages(mon_until, prov_until, cutoff, segment).write.mode("overwrite").parquet(f"{results}/business_outages")
     business = spark.read.parquet(f"{results}/business_outages")
     duration_stats(business).write.mode("overwrite").parquet(f"{results}/business_outage_stats")
     affected = spark.read.parquet(f"{results}/affected_customers")

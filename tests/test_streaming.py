@@ -87,6 +87,18 @@ def test_empty_input_gives_an_empty_typed_table(spark, work):
     assert [f.name for f in landed.schema.fields] == ["time", "service_id", "status", "source_file", "line_no"]
 
 
+def test_landed_days_after_the_cutoff_are_not_read(spark, work):
+    later = ["2021-04-15T00:00:00Z,s1,UP,m4,2", "2021-04-16T08:00:00Z,s2,UP,m4,3"]
+    write_files(f"{work}/mon", MON_HEADER, [*MON_FILES, later])
+    landed = feeds.ingest_monitoring(spark, f"{work}/mon", f"{work}/out", f"{work}/ck")
+    cutoff = "2021-04-14T08:00:09Z"
+    until = feeds.read_landed(spark, f"{work}/out", landed.schema, until=cutoff)
+    assert landed.count() == 13
+    assert until.count() == 9
+    assert "PartitionFilters: [isnotnull(event_day" in until._jdf.queryExecution().executedPlan().toString()
+    assert rows(O.latest_status(until, cutoff)) == rows(O.latest_status(landed, cutoff))
+
+
 def test_restart_lands_each_line_exactly_once(spark, work):
     for i, lines in enumerate(MON_FILES):
         write_files(f"{work}/in_{i}", MON_HEADER, [lines])

@@ -29,10 +29,8 @@ def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
-    model = toxicity.learn(docs, read_table(spark, tables_dir, "labels"))
-    scored = toxicity.score(docs, model)
-    return scored.where(F.col("score") < toxicity.PREDICT_FROM).select(*docs.columns)
+    """Documents that the toxicity classifier does not reject; all of them if no labels tell what is toxic."""
+    return toxicity.without_toxic(docs, toxicity.learn(docs, read_table(spark, tables_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

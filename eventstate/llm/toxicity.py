@@ -14,7 +14,7 @@ in parallel.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +40,7 @@ TRAINING_ROWS = 12_000
 LEAST_LIFT = 4.0
 #: ... and the difference is so many standard errors.
 LEAST_EVIDENCE = 5.0
+#: Score from which a text with toxic words counts as toxic.
 PREDICT_FROM = 0.3
 
 _WORDS = re.compile(r"\w+")
@@ -170,38 +171,66 @@ def learn(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     return train(rows, sorted(pairs))
 
 
+def _judge(
+    texts: Sequence[str | None], weights: Mapping[int, float], bias: float, names: frozenset[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Score of each text, and whether it counts as toxic.
+
+    A text is toxic only by its own words: a high intercept alone tells how
+    common toxic texts were among the labelled ones, and ``names``, the terms for groups, say nothing.
+    """
+    margins, speaking = np.full(len(texts), bias), np.zeros(len(texts))
+    for i, text in enumerate(texts):
+        for code in sorted(word_codes(text)):
+            weight = weights.get(code, 0.0)
+            margins[i] += weight
+            speaking[i] += 0.0 if code in names else weight
+    scores = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+    return scores, (scores >= PREDICT_FROM) & (speaking > 0)
+
+
+def _judge_of(docs: DataFrame, model: tuple[Mapping[int, float], float]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    sent, bias = docs.sparkSession.sparkContext.broadcast({code: w for code, w in model[0].items() if w}), model[1]
+    names = frozenset(crc32(term.encode()) for kind in IDENTITY_TERMS for term in kind)
+    return lambda texts: _judge(texts.to_pylist(), sent.value, bias, names)
+
+
 def score(docs: DataFrame, model: tuple[Mapping[int, float], float], text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``: 0 to 1, higher where toxic is likelier.
+    """``docs`` with ``score``, 0 to 1 and higher where toxic is likelier, and ``predicted``, 1 for toxic texts.
 
-    The whole text counts; NULL and empty texts get the intercept's score.
-    A column of that name is replaced.
+    The whole text counts; NULL and empty texts get the intercept's score and are not toxic.
+    Columns of these names are replaced.
     """
-    weights = {code: w for code, w in model[0].items() if w}
-    sent, bias = docs.sparkSession.sparkContext.broadcast(weights), model[1]
-    rest = [c for c in docs.columns if c != "score"]
+    judge = _judge_of(docs, model)
+    rest = [c for c in docs.columns if c not in ("score", "predicted")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = sent.value
         for batch in batches:
-            margins = np.array(
-                [bias + sum(of.get(c, 0.0) for c in sorted(word_codes(t))) for t in batch.column(text_col).to_pylist()]
+            scores, toxic = judge(batch.column(text_col))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(scores), pa.array(toxic.astype(np.int32))],
+                names=[*batch.schema.names, "score", "predicted"],
             )
-            scores = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "score"])
 
-    schema = docs.select(*rest).schema.add("score", "double")
+    schema = docs.select(*rest).schema.add("score", "double").add("predicted", "integer")
     return docs.select(*rest).mapInArrow(run, schema)
 
 
+def without_toxic(docs: DataFrame, model: tuple[Mapping[int, float], float], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is not toxic, as they are; all of them if the model knows no toxic words."""
+    judge = _judge_of(docs, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~judge(batch.column(text_col))[1]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs``."""
     scored = score(docs.select("doc_id", "text"), learn(docs, labels))
-    return scored.select(
-        "doc_id",
-        held_out().alias("held_out"),
-        "score",
-        (F.col("score") >= PREDICT_FROM).cast("int").alias("predicted"),
-    )
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
-from eventstate.llm import html_text, vector_dedup
+from eventstate.llm import html_text, toxicity, vector_dedup
 from eventstate.llm.suffix_order import suffix_order
 
 
@@ -61,6 +61,16 @@ def test_stages_take_odd_rows(spark, small_tables):
                 assert sorted(r.doc_id for r in found) == [1, 2]
 
 
+def test_documents_stay_when_labels_tell_nothing(spark, scratch):
+    """Made-up labels: none at all, only NULL, only toxic ones, and too few to tell any word."""
+    docs = spark.createDataFrame([(i, f"some women met on day {i}") for i in range(12)], "doc_id long, text string")
+    for name, toxic in (("none", None), ("null", "int(NULL)"), ("all", "1"), ("few", "int(doc_id % 2)")):
+        labels = docs.selectExpr("doc_id", f"{toxic or 1} AS toxic").where("true" if toxic else "false")
+        labels.write.parquet(f"{scratch}/labels-{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/labels-{name}").count() == 12
+        assert toxicity.toxicity(docs, labels).where("predicted = 1").count() == 0
+
+
 def test_whole_pipeline(spark, small_tables):
     tokens = corpus_pipeline.run(spark, small_tables)
     assert tokens.count() > 0 and tokens.where("n_tokens != size(token_ids)").count() == 0

@@ -11,8 +11,9 @@ Pieces whose key stands only once can't repeat and stop there.  Where all pieces
 key are equal, each of their windows repeats, which leaves nothing to sort.  Among the
 others, one of equal pieces is sorted for all, together with their number.  Each shard sorts its
 suffixes with :mod:`eventstate.llm.suffix_order`, whose queues live on disk, and
-compares neighbours; the repeated windows then go back to all documents that
-hold the piece.
+compares neighbours.  A line common to many different texts can give one key more
+pieces than a shard may hold; their windows are dealt out by hashes of their own and
+counted instead.  The repeated windows then go back to all documents that hold the piece.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ LENGTH = 200
 SEED_BITS = 6
 #: Bytes of a text that are looked at together; longer texts are cut with an overlap.
 STRETCH = 1 << 22
-#: Bytes to sort in one shard.
+#: Bytes to sort in one shard; the windows of a key with more are counted.
 SHARD_BYTES = 3_000_000
 #: Sorted suffixes that are compared with their neighbours at once.
 NEIGHBOURS = 1 << 20
@@ -104,6 +105,67 @@ def _runs(mask: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
+def _read(docs: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+    """``(key, content, places, bytes)``: the pieces in ``distinct`` with their bytes, read from ``docs``."""
+    wanted = distinct.groupBy("of.doc_id").agg(
+        F.collect_list(F.struct("key", "content", "of.start", "of.windows", "places")).alias("pieces")
+    )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 64):
+                batch = whole.slice(first, 64)
+                rows = [
+                    (p["key"], p["content"], p["places"], data[p["start"] : p["start"] + p["windows"] + length - 1])
+                    for text, listed in zip(batch.column("text").to_pylist(), batch.column("pieces").to_pylist())
+                    for data in [text.encode()]
+                    for p in listed
+                ]
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, kind) for kind, v in zip(kinds, zip(*rows))], names=["key", "content", "places", "bytes"]
+                )
+
+    return docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
+        read, "key long, content long, places long, bytes binary"
+    )
+
+
+def _counted_runs(pieces: DataFrame, length: int) -> DataFrame:
+    """``(key, content, places, runs)`` of repeated windows in pieces of keys too large for one shard.
+
+    Each window goes by its own hash, so one key spreads over all tasks.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 256):
+                batch = whole.slice(first, 256)
+                texts = batch.column("bytes").to_pylist()
+                counts = np.array([len(text) - length + 1 for text in texts])
+                hashes = [xxh3_64_intdigest(t[i : i + length]) for t, n in zip(texts, counts.tolist()) for i in range(n)]
+                of = pa.array(np.repeat(np.arange(len(texts)), counts))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(name).take(of) for name in ("key", "content", "places")),
+                        pa.array(np.concatenate([np.arange(n) for n in counts])),
+                        pa.array(np.array(hashes, dtype=np.uint64).view(np.int64)),
+                    ],
+                    names=["key", "content", "copies", "at", "window"],
+                )
+
+    windows = written(pieces.mapInArrow(cut, "key long, content long, copies long, at long, window long"))
+    repeated = windows.groupBy("key", "window").agg(F.sum("copies").alias("places")).where("places > 1")
+    found = (
+        join_groups_evenly(windows, repeated, ["key", "window"])
+        .groupBy("key", "content")
+        .agg(F.max("copies").alias("places"), F.array_sort(F.collect_list("at")).alias("at"))
+    )
+    after = F.transform("at", lambda at: at + 1)
+    runs = F.arrays_zip(F.array_except("at", after), F.array_except(after, "at"))
+    return found.select("key", "content", "places", runs.cast("array<struct<from: bigint, to: bigint>>").alias("runs"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_id, start, end)`` of stretches covered by strings that also start elsewhere; they may overlap."""
 
@@ -137,25 +199,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     distinct = candidates.groupBy("key", "content").agg(
         F.min(F.struct("doc_id", "start", "windows")).alias("of"), F.count(F.lit(1)).alias("places")
     )
-    wanted = distinct.groupBy("of.doc_id").agg(
-        F.collect_list(F.struct("key", "content", "of.start", "of.windows", "places")).alias("pieces")
+    size, large = (
+        distinct.groupBy("key")
+        .agg(F.sum(F.col("of.windows") + length).alias("bytes"))
+        .agg(F.sum("bytes"), F.collect_list(F.when(F.col("bytes") > SHARD_BYTES, F.col("key"))))
+        .first()
     )
-    size = distinct.agg(F.sum(F.col("of.windows") + length)).first()[0] or 0
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 64):
-                batch = whole.slice(first, 64)
-                rows = [
-                    (p["key"], p["content"], p["places"], data[p["start"] : p["start"] + p["windows"] + length - 1])
-                    for text, listed in zip(batch.column("text").to_pylist(), batch.column("pieces").to_pylist())
-                    for data in [text.encode()]
-                    for p in listed
-                ]
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, kind) for kind, v in zip(kinds, zip(*rows))], names=["key", "content", "places", "bytes"]
-                )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = list(batches)
@@ -174,14 +223,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             names=["key", "content", "places", "runs"],
         )
 
-    runs = (
-        docs.select("doc_id", "text")
-        .join(wanted, "doc_id")
-        .mapInArrow(read, "key long, content long, places long, bytes binary")
-        .repartition(size // SHARD_BYTES + 1, "key")
-        .mapInArrow(sort, "key long, content long, places long, runs array<struct<from: long, to: long>>")
-        .where(F.size("runs") > 0)
-    )
+    def sorted_runs(pieces: DataFrame) -> DataFrame:
+        return (
+            _read(docs, pieces, length)
+            .repartition((size or 0) // SHARD_BYTES + 1, "key")
+            .mapInArrow(sort, "key long, content long, places long, runs array<struct<from: long, to: long>>")
+            .where(F.size("runs") > 0)
+        )
+
+    if large:
+        # Each such key has over SHARD_BYTES of the corpus to itself, so there are few.
+        keys = F.broadcast(docs.sparkSession.createDataFrame([(key,) for key in large], "key long"))
+        counted = _counted_runs(_read(docs, distinct.join(keys, "key", "left_semi"), length), length)
+        runs = sorted_runs(distinct.join(keys, "key", "left_anti")).unionByName(counted)
+    else:
+        runs = sorted_runs(distinct)
     compared = (
         join_groups_evenly(candidates, runs, ["key", "content"])
         .select("doc_id", "start", F.explode("runs").alias("run"))

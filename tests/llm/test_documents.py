@@ -105,8 +105,12 @@ def test_tokens_equal_the_tokenizers_library(docs):
 
 
 def test_repeated_strings(docs):
+    assert_repeated_strings_go(docs, TEXTS)
+
+
+def assert_repeated_strings_go(docs, texts):
     length = substring_dedup.LENGTH
-    data = [(t or "").encode() for t in TEXTS]
+    data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     for row in substring_dedup.drop_repeated_strings(docs).collect():
         own = data[row.doc_id]
@@ -118,6 +122,20 @@ def test_repeated_strings(docs):
         assert bytes(row.kept) == np.frombuffer(own, np.uint8)[~gone].tobytes()
 
 
+def test_common_line_amid_different_texts(spark, monkeypatch):
+    """A made-up line gives one key more pieces than a shard may hold."""
+    line, sort = sha256(b"line").hexdigest() + sha256(b"end").hexdigest() + " all rights reserved", substring_dedup.repeated_windows
+
+    def sort_little(texts, length):
+        assert sum(len(text) for text, _ in texts) < 9000
+        return sort(texts, length)
+
+    monkeypatch.setattr(substring_dedup, "repeated_windows", sort_little)
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 3000)
+    texts = [sha256(b"a%d" % (i // 2 if i < 20 else i)).hexdigest() + line + sha256(b"b%d" % i).hexdigest() * 3 for i in range(120)]
+    assert_repeated_strings_go(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_repeated_passages_stay_once(docs):
     got = {r.doc_id: r for r in sentence_spans.drop_repeated_passages(docs).collect()}
     assert got[10].text == TEXTS[10] and got[11].text == "Another start altogether. "

@@ -2,8 +2,9 @@
 
 Every paragraph passes points for its length and commas to the elements around
 it, less with each level; an element's sum is discounted by the share of its
-text that is links.  The best element holds the article.  Its neighbours are
-kept when they score well too, so an article split over several elements stays whole.
+text that is links.  The best element holds the article.  Its neighbours are kept
+whatever their length, unless they are mostly links, so an article split over several
+elements stays whole; where an element says that it is the article, they must score well too.
 Navigation, forms, adverts, comments and the like are left out wherever they stand.
 """
 
@@ -39,8 +40,10 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open one of the same group.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-#: A neighbour of the best element stays from this share of its score on.
+#: Beside an element that says it is the article, a neighbour stays from this share of its score on.
 NEIGHBOUR_SHARE = 0.2
+#: Elsewhere a neighbour of the best element stays unless more than this share of its text is links.
+LINK_SHARE = 0.5
 
 
 class _Element:
@@ -68,7 +71,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [_Element("", None, False)]
-        self.blocks: list[tuple[_Element, str]] = []
+        self.blocks: list[tuple[_Element, str, int]] = []
         self.pieces: list[str] = []
         self.link_chars = 0
 
@@ -119,7 +122,7 @@ class _Page(HTMLParser):
         holder = self.open[-1]
         while holder.tag in INLINE:
             holder = holder.parent
-        self.blocks.append((holder, text))
+        self.blocks.append((holder, text, link_chars))
         points = 1 + text.count(",") + len(text) / 100
         level, at = 1, holder if holder.tag in ("", "body", "article", "main", "section", "div") else holder.parent
         if at is not holder:
@@ -140,21 +143,31 @@ def main_text(html: str | None) -> str:
     if not page.blocks:
         return ""
     elements: dict[_Element, None] = {}
-    for holder, _ in page.blocks:
+    for holder, _, _ in page.blocks:
         at: _Element | None = holder
         while at is not None and at not in elements:
             elements[at] = None
             at = at.parent
-    paragraphs = {holder for holder, _ in page.blocks}
+    paragraphs = {holder for holder, _, _ in page.blocks}
     best = max((e for e in elements if e not in paragraphs or e.tag not in ("p", "li", "h1", "h2", "h3")), key=_Element.score)
     at = best
     while at is not None:  # an element that says it is the article outdoes its parts
         if at.tag in ("article", "main"):
             best = at
         at = at.parent
-    least = NEIGHBOUR_SHARE * best.score()
-    kept = {e for e in elements if e is best or best.parent is not None and e.parent is best.parent and e.score() >= least}
-    return "\n\n".join(text for holder, text in page.blocks if holder.inside(kept))
+    if best.tag in ("article", "main"):
+        least = NEIGHBOUR_SHARE * best.score()
+        kept = {e for e in elements if e is best or best.parent is not None and e.parent is best.parent and e.score() >= least}
+        return "\n\n".join(text for holder, text, _ in page.blocks if holder.inside(kept))
+    while best.parent is not None and best.parent.chars == best.chars:  # nothing but a wrapper
+        best = best.parent
+    around = best.parent
+    kept = {e for e in elements if e is best or around is not None and e.parent is around and e.link_chars <= LINK_SHARE * e.chars}
+    return "\n\n".join(
+        text
+        for holder, text, link_chars in page.blocks
+        if holder.inside(kept) or holder is around and link_chars <= LINK_SHARE * len(text)
+    )
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

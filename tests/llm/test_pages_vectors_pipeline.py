@@ -21,6 +21,16 @@ def test_article_without_what_stands_beside_it(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_sections_of_uneven_length_stay():
+    """A made-up page without an article element: a long section, short ones, a heading, a lead and a list of links."""
+    parts = ["Tides", "A short lead.", "Water rises, and falls. " * 250, *(f"Part {i} is short, but counts. " * 20 for i in range(5))]
+    parts = [part.strip() for part in parts]
+    sections = "".join(f"<section><p>{part}</p></section>" for part in parts[2:])
+    links = '<ul><li><a href="/a">Elsewhere</a></li><li><a href="/b">More</a></li></ul>'
+    page = f"<body><div><h1>{parts[0]}</h1>{parts[1]}{sections}{links}</div><div class=related><p>Also read this.</p></div></body>"
+    assert html_text.main_text(page) == "\n\n".join(parts)
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     rows = rng.standard_normal((400, 16))

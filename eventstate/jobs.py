@@ -260,6 +260,10 @@ def provisioned_while_down(spark: SparkSession, tables_dir: str, cutoff: str = D
     return H.provisioned_while_down(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
 
 
+def service_timeline(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return H.service_timeline(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
 def customer_downtime_exposure(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return H.customer_downtime_exposure(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
 

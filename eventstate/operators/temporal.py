@@ -2,33 +2,33 @@
 
 Every primitive here works on any table with a key, an event time and a total
 order inside each key.  None of them sorts a whole key's history in one task:
-each key's sequence is cut into time buckets, the per-row work runs inside a
-``(key, bucket)`` window, and the one value that must cross a bucket boundary
-(the last row of the previous bucket, the first row of the next one, the last
-non-null value so far, a running total) is carried over from a tiny per-bucket
-summary.  A single hot key (say a flapping aggregation link holding a third of
-all rows) is therefore spread over as many tasks as it has buckets, and AQE can
-split the resulting partitions like any other.
-
-Latest-per-key uses ``max_by`` over a struct ordering, which Spark runs as a
-partial (map-side) aggregate followed by a final one, so it is skew-safe
-without buckets.
+each key's sequence is cut into time buckets and the work runs in
+``(key, bucket)`` windows.  What must cross a bucket's border (the value of the row
+before, a last value so far, a running total) passes through the rows at the
+edges alone: they meet in one window per key, while all others stay with
+their bucket.  A hot key (say a flapping aggregation link holding a third of
+all rows) is therefore spread over as many tasks as it has buckets, and the
+window of its edges holds at most two rows for each of them.
+
+Each primitive reads its input once, in a straight line of shuffles without joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Width of the time buckets that split each key's sequence (two weeks).
 DEFAULT_BUCKET_SECONDS = 14 * 86400
 
 _BUCKET = "__bucket"
-_EDGE = "__edge"
-_FAR = "__far"
-_CARRY = "__carry"
+_FIRST = "__first"
+_LAST = "__last"
+_BEFORE = "__before"
+_STARTS = "__starts"
+_MEETS = "__meets"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,6 +63,18 @@ def latest_per_key(
     )
 
 
+def _within_bucket(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    return Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+
+
+def _let_edges_meet(
+    d: DataFrame, keys: Sequence[str], edge: Column, order: Sequence[Column]
+) -> tuple[DataFrame, WindowSpec]:
+    """A window in which the key's rows with ``edge`` meet, while the others stay with their bucket."""
+    # A column of its own, so that several functions over the window share one shuffle.
+    return d.withColumn(_MEETS, F.when(~edge, F.col(_BUCKET))), Window.partitionBy(*keys, _MEETS).orderBy(*order)
+
+
 def shift_within_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -76,84 +88,67 @@ def shift_within_key(
     """``lag`` (or ``lead``) of ``value`` along each key's ordered sequence.
 
     ``bucket`` must be non-decreasing along ``order`` inside a key (a time
-    bucket of the ordering time).  Rows at the near edge of a bucket take the
-    value from the far edge of the previous (next) non-empty bucket.
-    ``order`` must be a total order inside each key, or rows that tie on it
-    must agree on ``value``.
+    bucket of the ordering time).  ``order`` must be a total order inside each
+    key, or rows that tie on it must agree on ``value``.
     """
     order_cols = [_col(o) for o in order]
-    d = df.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
-    if lead:
-        shifted, edge = F.lead(F.col(value)), F.lead(F.lit(1))
-    else:
-        shifted, edge = F.lag(F.col(value)), F.lag(F.lit(1))
-    d = d.withColumn(out, shifted.over(w)).withColumn(_EDGE, edge.over(w).isNull())
-
-    ordering = F.struct(*order_cols)
-    far = F.min_by(F.col(value), ordering) if lead else F.max_by(F.col(value), ordering)
-    wb = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carry = F.lead(_FAR).over(wb) if lead else F.lag(_FAR).over(wb)
-    summary = (
+    shift = F.lead if lead else F.lag
+    w = _within_bucket(keys, order_cols)
+    d = (
         df.withColumn(_BUCKET, bucket)
-        .groupBy(*keys, _BUCKET)
-        .agg(far.alias(_FAR))
-        .select(*keys, _BUCKET, carry.alias(_CARRY))
-    )
-    return (
-        d.join(summary, [*keys, _BUCKET], "left")
-        .withColumn(out, F.when(F.col(_EDGE), F.col(_CARRY)).otherwise(F.col(out)))
-        .drop(_EDGE, _CARRY, _BUCKET)
+        .withColumn(out, shift(F.col(value)).over(w))
+        .withColumn(_FIRST, F.lag(F.lit(1)).over(w).isNull())
+        .withColumn(_LAST, F.lead(F.lit(1)).over(w).isNull())
     )
+    # Of rows that tie, the bucket's first stays before its last.
+    d, edges = _let_edges_meet(d, keys, F.col(_FIRST) | F.col(_LAST), [*order_cols, F.col(_FIRST).desc()])
+    beyond = F.when(F.col(_LAST if lead else _FIRST), shift(F.col(value)).over(edges))
+    return d.withColumn(out, F.coalesce(beyond, F.col(out))).drop(_BUCKET, _FIRST, _LAST, _MEETS)
+
+
+def _carry(
+    d: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    columns: Mapping[str, str],
+    combine: Callable[[Column], Column],
+) -> DataFrame:
+    """For each ``{out: column}``, adds to all rows of a bucket what ``combine`` makes of the
+    column over the last rows of the key's earlier buckets."""
+    d = d.withColumn(_LAST, F.lead(F.lit(1)).over(_within_bucket(keys, order)).isNull())
+    d, edges = _let_edges_meet(d, keys, F.col(_LAST), order)
+    earlier = edges.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns({out: F.when(F.col(_LAST), combine(F.col(c)).over(earlier)) for out, c in columns.items()})
+    whole = Window.partitionBy(*keys, _BUCKET)
+    return d.withColumns({out: F.max(out).over(whole) for out in columns}).drop(_LAST, _MEETS)
+
+
+def _last_value(c: Column) -> Column:
+    return F.last(c, ignorenulls=True)
+
+
+def _fill(d: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Mapping[str, str]) -> DataFrame:
+    upto = _within_bucket(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({out: _last_value(F.col(v)).over(upto) for out, v in values.items()})
+    carried = {f"__c{i}": out for i, out in enumerate(values)}
+    d = _carry(d, keys, order, carried, _last_value)
+    return d.withColumns({out: F.coalesce(F.col(out), F.col(c)) for c, out in carried.items()}).drop(*carried)
 
 
 def fill_within_key(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    value: str,
-    out: str,
+    values: Mapping[str, str],
     *,
     bucket: Column,
-    backward: bool = False,
 ) -> DataFrame:
-    """Last non-null ``value`` at or before each row (or, with ``backward``,
-    the first non-null value at or after it), per key, along ``order``.
+    """For each ``{out: value}``, the last non-null value at or before each row, per key along ``order``.
 
     This is the engine of the as-of join: put the right side's payload in a
     struct, leave it NULL on left rows, and fill.
     """
-    order_cols = [_col(o) for o in order]
-    d = df.withColumn(_BUCKET, bucket)
-    base = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
-    if backward:
-        filled = F.first(F.col(value), ignorenulls=True).over(
-            base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        )
-    else:
-        filled = F.last(F.col(value), ignorenulls=True).over(
-            base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-    d = d.withColumn(out, filled)
-
-    ordering = F.when(F.col(value).isNotNull(), F.struct(*order_cols))
-    far = F.min_by(F.col(value), ordering) if backward else F.max_by(F.col(value), ordering)
-    wb = Window.partitionBy(*keys).orderBy(_BUCKET)
-    if backward:
-        carry = F.first(_FAR, ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing))
-    else:
-        carry = F.last(_FAR, ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
-    summary = (
-        df.withColumn(_BUCKET, bucket)
-        .groupBy(*keys, _BUCKET)
-        .agg(far.alias(_FAR))
-        .select(*keys, _BUCKET, carry.alias(_CARRY))
-    )
-    return (
-        d.join(summary, [*keys, _BUCKET], "left")
-        .withColumn(out, F.coalesce(F.col(out), F.col(_CARRY)))
-        .drop(_CARRY, _BUCKET)
-    )
+    return _fill(df.withColumn(_BUCKET, bucket), keys, [_col(o) for o in order], values).drop(_BUCKET)
 
 
 def running_sum_within_key(
@@ -167,70 +162,93 @@ def running_sum_within_key(
 ) -> DataFrame:
     """Running total of ``value`` (rows up to and including the current one)
     per key along ``order``; with no keys it is a global prefix sum whose
-    single-partition step only touches one summary row per bucket."""
+    single-partition step only touches one row per bucket."""
     order_cols = [_col(o) for o in order]
-    d = df.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    d = d.withColumn(out, F.sum(F.col(value)).over(w))
-    wb = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BUCKET)
-    summary = (
-        df.withColumn(_BUCKET, bucket)
-        .groupBy(*keys, _BUCKET)
-        .agg(F.sum(F.col(value)).alias(_FAR))
-        .select(
-            *keys,
-            _BUCKET,
-            F.sum(_FAR).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias(_CARRY),
-        )
+    upto = _within_bucket(keys, order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = df.withColumn(_BUCKET, bucket).withColumn(out, F.sum(F.col(value)).over(upto))
+    d = _carry(d, keys, order_cols, {_BEFORE: out}, F.sum)
+    return d.withColumn(out, F.col(out) + F.coalesce(F.col(_BEFORE), F.lit(0))).drop(_BEFORE, _BUCKET)
+
+
+def _runs(
+    d: DataFrame, key: str, time: str, state: str, order: Sequence[Column], previous: str, end: str
+) -> DataFrame:
+    w = _within_bucket([key], order)
+    d = (
+        d.withColumn(previous, F.lag(state).over(w))
+        .withColumn(_FIRST, F.lag(F.lit(1)).over(w).isNull())
+        .where(F.col(_FIRST) | ~F.col(previous).eqNullSafe(F.col(state)))
+        .withColumn(end, F.lead(time).over(w))
+        .withColumn(_LAST, F.col(end).isNull())
     )
+    # A bucket's first run may go on from the bucket before, and its last one into the next.
+    d, edges = _let_edges_meet(d, [key], F.col(_FIRST) | F.col(_LAST), [*order, F.col(_FIRST).desc()])
+    d = d.withColumn(_BEFORE, F.lag(F.struct(F.col(state).alias("state"))).over(edges))
+    goes_on = F.col(_FIRST) & F.col(_BEFORE).isNotNull() & F.col(f"{_BEFORE}.state").eqNullSafe(F.col(state))
+    d = d.withColumn(_STARTS, ~goes_on)
+    next_start = F.first(F.when(F.col(_STARTS), F.col(time)).otherwise(F.col(end)), ignorenulls=True)
     return (
-        d.join(summary, [*keys, _BUCKET], "left")
-        .withColumn(out, F.col(out) + F.coalesce(F.col(_CARRY), F.lit(0)))
-        .drop(_CARRY, _BUCKET)
+        d.withColumn(
+            end,
+            F.when(F.col(_LAST), next_start.over(edges.rowsBetween(1, Window.unboundedFollowing))).otherwise(F.col(end)),
+        )
+        .where(_STARTS)
+        .withColumn(previous, F.when(F.col(_FIRST), F.col(f"{_BEFORE}.state")).otherwise(F.col(previous)))
+        .drop(_FIRST, _LAST, _BEFORE, _STARTS, _MEETS)
     )
 
 
-def change_points(
+def state_runs(
     df: DataFrame,
     key: str,
     time: str,
     state: str,
-    previous: str,
     *,
+    previous: str,
+    end: str,
     tiebreak: Sequence[Column | str] = (),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Rows whose ``state`` differs from the previous row of the same key
-    (NULL-safe), with that previous state in ``previous`` (NULL on a key's
-    first row).  Repeated states collapse into their first row."""
+    """The first row of each run of equal ``state`` (NULL equal to NULL) of a key.
+
+    Adds the state the run replaced in ``previous`` (NULL on a key's first row)
+    and the time of the first row of the next run in ``end`` (NULL for the last run).
+    """
     order = [F.col(time), *[_col(t) for t in tiebreak]]
-    shifted = shift_within_key(
-        df, [key], order, state, previous, bucket=time_bucket(time, bucket_seconds)
-    )
-    return shifted.where(~F.col(previous).eqNullSafe(F.col(state)))
+    d = df.withColumn(_BUCKET, time_bucket(time, bucket_seconds))
+    return _runs(d, key, time, state, order, previous, end).drop(_BUCKET)
 
 
-def periods_from_changes(
-    changes: DataFrame,
+def joint_runs(
+    events: DataFrame,
     key: str,
     time: str,
-    end: str,
+    states: Sequence[str],
     *,
-    close_at: Column | None = None,
+    end: str,
     tiebreak: Sequence[Column | str] = (),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Each change point starts a period that ends at the next change point
-    of its key; the last one ends at ``close_at`` (or stays NULL)."""
+    """Merges several step functions of a key into one gap-free history.
+
+    ``events`` holds the changes of all functions, each function's value as a
+    struct in one of the columns ``states``, which is NULL on rows that say nothing about it.
+    Each result row is a longest stretch in which no field of any state changed: the key, the
+    ``time`` it began, its ``end`` (NULL for the last one) and the fields, which are NULL before a
+    state's first row.  At one instant the rows apply in the order of
+    ``tiebreak``, and only what holds after the last of them counts.
+    """
     order = [F.col(time), *[_col(t) for t in tiebreak]]
-    nxt = shift_within_key(
-        changes, [key], order, time, end, bucket=time_bucket(time, bucket_seconds), lead=True
+    now = {f"__s{i}": s for i, s in enumerate(states)}
+    d = _fill(events.withColumn(_BUCKET, time_bucket(time, bucket_seconds)), [key], order, now)
+    following = F.lead(time).over(_within_bucket([key], order))
+    d = (
+        d.withColumn(end, following)
+        .where(F.col(end).isNull() | (F.col(end) > F.col(time)))
+        .select(key, time, _BUCKET, F.struct(*[f"{s}.*" for s in now]).alias("__state"))
     )
-    if close_at is not None:
-        nxt = nxt.withColumn(end, F.coalesce(F.col(end), close_at))
-    return nxt
+    runs = _runs(d, key, time, "__state", [F.col(time)], "__previous", end)
+    return runs.select(key, time, end, "__state.*")
 
 
 def asof_join(
@@ -283,7 +301,7 @@ def asof_join(
     both = lt.unionByName(rt, allowMissingColumns=True)
     order = ["__t", "__side", *[f"__o{i}" for i in range(len(right_tiebreak))]]
     filled = fill_within_key(
-        both, ["__k"], order, "__payload", "__match", bucket=time_bucket("__t", bucket_seconds)
+        both, ["__k"], order, {"__match": "__payload"}, bucket=time_bucket("__t", bucket_seconds)
     )
     out = filled.where(F.col("__side") == 1)
     if how == "inner":

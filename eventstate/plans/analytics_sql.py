@@ -440,3 +440,31 @@ pairs AS (SELECT h.customer_id, h.service_id,
 per_service AS (SELECT customer_id, service_id, sum(secs) AS secs FROM pairs WHERE secs > 0 GROUP BY ALL)
 SELECT customer_id, sum(secs) AS exposed_seconds, count(*) AS services FROM per_service
 WHERE secs > 0 GROUP BY customer_id"""
+
+# The state of a service at each instant at which anything arrived, then one row per stretch without a change.
+SERVICE_TIMELINE_CTE = f"""instants AS (
+  SELECT service_id, time FROM considered
+  UNION SELECT service_id, time FROM prov WHERE service_id IS NOT NULL AND time <= {CUTOFF_SQL}),
+observed AS (SELECT service_id, time, max(status) AS status FROM considered GROUP BY service_id, time),
+states AS (
+  SELECT i.service_id, i.time, o.status,
+         CASE WHEN v.{_REAL} THEN v.customer_id END AS customer_id, CASE WHEN v.{_REAL} THEN v.segment END AS segment
+  FROM instants i
+  ASOF LEFT JOIN observed o ON i.service_id = o.service_id AND i.time >= o.time
+  ASOF LEFT JOIN prov_instant v ON i.service_id = v.service_id AND i.time >= v.time),
+stretches AS (
+  SELECT * FROM states WHERE time < {CUTOFF_SQL}
+  WINDOW w AS (PARTITION BY service_id ORDER BY time)
+  QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w
+    OR customer_id IS DISTINCT FROM lag(customer_id) OVER w OR segment IS DISTINCT FROM lag(segment) OVER w),
+service_timeline AS (
+  SELECT service_id, time AS valid_from,
+         coalesce(lead(time) OVER (PARTITION BY service_id ORDER BY time), {CUTOFF_SQL}) AS valid_to,
+         status, customer_id, segment
+  FROM stretches)"""
+
+_TIMELINE = (MON_CTE, PROV_CTE, OUTAGE_PERIODS_CTE, PROV_LAST_AT_INSTANT_CTE, SERVICE_TIMELINE_CTE)
+
+SERVICE_TIMELINE_SQL = with_ctes(*_TIMELINE) + (
+    f"SELECT *, {_sec('valid_to')} - {_sec('valid_from')} AS duration_seconds FROM service_timeline"
+)

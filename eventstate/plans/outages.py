@@ -30,9 +30,8 @@ from eventstate.functions.timeparse import cutoff_literal, epoch_seconds
 from eventstate.operators.temporal import (
     DEFAULT_BUCKET_SECONDS,
     asof_join,
-    change_points,
     latest_per_key,
-    periods_from_changes,
+    state_runs,
 )
 
 Cutoff = str | datetime
@@ -104,22 +103,26 @@ def considered_observations(mon: DataFrame, cutoff: Cutoff | None = DEFAULT_CUTO
     return rows.select("service_id", "time", "status")
 
 
+def _status_runs(mon: DataFrame, cutoff: Cutoff | None, bucket_seconds: int) -> DataFrame:
+    """Runs of equal UP/DOWN states with ``previous_status`` and ``until`` (NULL for the last one).
+
+    Same-instant rows are ordered DOWN before UP; repeated lines cannot start a
+    run because they repeat the state.
+    """
+    return state_runs(
+        considered_observations(mon, cutoff), "service_id", "time", "status",
+        previous="previous_status", end="until", tiebreak=["status"], bucket_seconds=bucket_seconds,
+    )
+
+
 def status_changes(
     mon: DataFrame,
     cutoff: Cutoff | None = None,
     *,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Every change point of each service's UP/DOWN state with the state it left.
-
-    Same-instant rows are ordered DOWN before UP; repeated lines cannot form a
-    change point because they repeat the state.
-    """
-    obs = considered_observations(mon, cutoff)
-    return change_points(
-        obs, "service_id", "time", "status", "previous_status",
-        tiebreak=["status"], bucket_seconds=bucket_seconds,
-    ).select("service_id", "time", "status", "previous_status")
+    """Every change point of each service's UP/DOWN state with the state it left."""
+    return _status_runs(mon, cutoff, bucket_seconds).select("service_id", "time", "status", "previous_status")
 
 
 def status_periods(
@@ -129,17 +132,13 @@ def status_periods(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Every UP and DOWN period of each service, the last one closed at the cutoff."""
-    changes = status_changes(mon, cutoff, bucket_seconds=bucket_seconds)
-    periods = periods_from_changes(
-        changes, "service_id", "time", "period_end",
-        close_at=cutoff_literal(cutoff), tiebreak=["status"], bucket_seconds=bucket_seconds,
-    )
-    return periods.select(
+    end = F.coalesce(F.col("until"), cutoff_literal(cutoff))
+    return _status_runs(mon, cutoff, bucket_seconds).select(
         "service_id",
         "status",
         F.col("time").alias("period_start"),
-        "period_end",
-        duration_seconds("time", "period_end").alias("duration_seconds"),
+        end.alias("period_end"),
+        duration_seconds("time", end).alias("duration_seconds"),
     )
 
 
@@ -153,13 +152,8 @@ def open_ended_periods(
 
     With a cutoff only rows up to it are considered; without one, all rows.
     """
-    changes = status_changes(mon, cutoff, bucket_seconds=bucket_seconds)
-    periods = periods_from_changes(
-        changes, "service_id", "time", "downtime_end",
-        tiebreak=["status"], bucket_seconds=bucket_seconds,
-    )
-    return periods.where(F.col("status") == STATUS_DOWN).select(
-        "service_id", F.col("time").alias("downtime_start"), "downtime_end"
+    return _status_runs(mon, cutoff, bucket_seconds).where(F.col("status") == STATUS_DOWN).select(
+        "service_id", F.col("time").alias("downtime_start"), F.col("until").alias("downtime_end")
     )
 
 

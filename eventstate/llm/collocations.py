@@ -38,6 +38,8 @@ SAMPLE_OF = 10
 SAMPLE_SHARE = 0.3
 #: The filter of proposed phrases has at most so many words of 64 bits.
 FILTER_WORDS = 1 << 22
+#: Counts that a task hands over at once.
+ROWS = 1 << 16
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b"\x20\x09"))
@@ -87,11 +89,15 @@ def _count_sample(docs: DataFrame, longest: int) -> DataFrame:
         for seed, _, data in _texts_by_lang(batches):
             for codes, whole, _, _ in _phrases(data, seed, longest):
                 different, n = np.unique(codes[whole], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(n)], names=["code", "n"])
+                yield from _rows(code=different.view(np.int64), n=n)
 
     return docs.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def _rows(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    yield from pa.table(columns).to_batches(max_chunksize=ROWS)
+
+
 def _texts_by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, np.ndarray]]:
     for batch in batches:
         langs = batch.column(0).to_pylist()
@@ -111,14 +117,14 @@ def _count_known(docs: DataFrame, filters: Sequence[Filter], longest: int) -> Da
     """
     sent = docs.sparkSession.sparkContext.broadcast(list(filters))
 
-    def count(seed: int, lang: str, data: np.ndarray) -> Iterator[tuple[list, list, np.ndarray, np.ndarray]]:
+    def count(seed: int, lang: str, data: np.ndarray) -> Iterator[pa.RecordBatch]:
         now, before = sent.value, sent.value[:-1]
         raw = data.tobytes()
         open_now = open_before = None
         for k, (codes, whole, starts, ends) in enumerate(_phrases(data, seed, longest)):
             if k == 0:
                 if not before:
-                    yield [lang], [""], np.zeros(1, np.int64), np.array([len(codes)])
+                    yield from rows(lang, [""], np.zeros(1, np.int64), np.array([len(codes)]))
                 open_now, open_before = whole, np.full(len(whole), bool(before))
             else:
                 open_now = open_now[:-1] & open_now[1:] & whole
@@ -126,26 +132,28 @@ def _count_known(docs: DataFrame, filters: Sequence[Filter], longest: int) -> Da
             at = np.flatnonzero(open_now)
             known, known_before = _among(codes[at], now), _among(codes[at], before)
             fresh = ~(open_before[at] & (known_before | ~known))
-            for named in (True, False):
-                chosen = at[fresh & (known == named)]
-                different, first, n = np.unique(codes[chosen], return_index=True, return_counts=True)
-                first = chosen[first]
-                if named:
-                    words = [b" ".join(raw[a:b].split()).decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-                    yield [lang] * len(n), words, different.view(np.int64), n
-                else:
-                    yield [None] * len(n), [None] * len(n), different.view(np.int64), n
-            open_now, open_before = np.zeros_like(open_now), open_before.copy()
+            border = codes[at[fresh & ~known]]
+            yield from rows(None, None, *np.unique(border, return_counts=True))
+            named = at[fresh & known]
+            different, first, n = np.unique(codes[named], return_index=True, return_counts=True)
+            for part in range(0, len(n), ROWS):
+                own = slice(part, part + ROWS)
+                some = named[first[own]]
+                words = [b" ".join(raw[a:b].split()).decode() for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
+                yield from rows(lang, words, different[own], n[own])
+            open_now = np.zeros_like(open_now)
             open_now[at] = known
             open_before[at] &= known_before
 
+    def rows(lang: str | None, phrases: list[str] | None, codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        named = phrases or [None] * len(n)
+        yield from _rows(
+            lang=pa.array([lang] * len(n), pa.string()), phrase=pa.array(named, pa.string()), code=codes.view(np.int64), n=n
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seed, lang, data in _texts_by_lang(batches):
-            for langs, phrases, codes, n in count(seed, lang, data):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(codes), pa.array(n)],
-                    names=["lang", "phrase", "code", "n"],
-                )
+            yield from count(seed, lang, data)
 
     counted = docs.mapInArrow(run, "lang string, phrase string, code long, n long")
     return counted.groupBy("lang", "phrase", "code").agg(F.sum("n").alias("n"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shape: date, 'T', time with optional fraction, then Z or an offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 SECONDS_PER_DAY = 86400
 
@@ -31,7 +31,7 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
 
 
-_PY_PATTERN = re.compile(ISO_INSTANT_PATTERN.replace(r"\d", "[0-9]"))
+_PY_PATTERN = re.compile(ISO_INSTANT_PATTERN.removesuffix(r"\z").replace(r"\d", "[0-9]"))
 
 
 def parse_cutoff(text: str | datetime) -> datetime:
@@ -44,7 +44,7 @@ def parse_cutoff(text: str | datetime) -> datetime:
         if text.tzinfo is None:
             raise ValueError("cutoff datetime must carry a time zone")
         return text.astimezone(timezone.utc)
-    if not isinstance(text, str) or not _PY_PATTERN.match(text):
+    if not isinstance(text, str) or not _PY_PATTERN.fullmatch(text):
         raise ValueError(f"malformed cutoff: {text!r}")
     body = text[:-1] + "+00:00" if text.endswith("Z") else text
     # Python keeps microseconds only; trim longer fractions the same way Spark does.

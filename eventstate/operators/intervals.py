@@ -70,26 +70,11 @@ def top_k_with_ties(
     """Rows whose rank (1 + number of rows with a strictly greater ``score``)
     is at most ``k``; every row tied at the boundary is kept.
 
-    The k-th greatest score comes from a per-partition top-k and merge
-    (``TakeOrderedAndProject``) used as a scalar subquery; only rows at or
-    above it are ranked, so nothing but the result is ever sorted globally.
+    Each partition passes on only rows that can still be among them, so nothing
+    but the result is ever sorted in one task.
     """
-    threshold = df.select(score).orderBy(F.col(score).desc()).limit(k).agg(F.min(score).alias("t")).scalar()
-    kept = df.where(F.col(score) >= threshold)
-    counts = kept.groupBy(score).agg(F.count(F.lit(1)).alias("__n"))
-    ranks = counts.select(
-        score,
-        (
-            F.lit(1)
-            + F.coalesce(
-                F.sum("__n").over(
-                    Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            )
-        ).cast("int").alias(rank_col),
-    )
-    return kept.join(ranks, score, "inner")
+    rank = F.rank().over(Window.orderBy(F.col(score).desc()))
+    return df.withColumn(rank_col, rank).where(F.col(rank_col) <= k)
 
 
 def halo_range_count(

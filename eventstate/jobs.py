@@ -20,6 +20,7 @@ from eventstate.plans import history as H
 from eventstate.plans import outages as O
 from eventstate.plans import quality as Q
 from eventstate.plans import report as R
+from eventstate.plans import restatements
 from eventstate.sources.feeds import (
     read_monitoring,
     read_provisioning,
@@ -155,6 +156,10 @@ def mtbf_by_service(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_
     return A.mtbf_by_service(_mon(spark, tables_dir), cutoff)
 
 
+def repair_time_curve(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return A.repair_time_curve(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
+
+
 def outage_duration_percentiles(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return A.outage_duration_percentiles(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)
 
@@ -282,3 +287,9 @@ def affected_at_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.request_reports(_mon(spark, tables_dir), _prov(spark, tables_dir), read_report_requests(spark, tables_dir))
+
+
+def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatements.report_restatements(
+        _mon(spark, tables_dir), _prov(spark, tables_dir), read_report_requests(spark, tables_dir)
+    )

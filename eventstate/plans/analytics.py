@@ -8,7 +8,7 @@ and a cutoff, and returns a DataFrame.  Conventions are those of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstate import DEFAULT_CUTOFF
@@ -268,6 +268,35 @@ def open_outages(mon: DataFrame, prov: DataFrame, cutoff: Cutoff = DEFAULT_CUTOF
 # ---------------------------------------------------------------- rankings and distributions
 
 
+def repair_time_curve(mon: DataFrame, prov: DataFrame, cutoff: Cutoff = DEFAULT_CUTOFF) -> DataFrame:
+    """Share of outages still down after each length of time, per segment (Kaplan-Meier estimate).
+
+    An open outage counts as at risk for as long as it has lasted, but never as repaired,
+    so the curve does not take it for a finished one.
+    """
+    lengths = (
+        _real(_attributed(mon, prov, cutoff, with_open_flag=True))
+        .groupBy("segment", "duration_seconds")
+        .agg(F.count(F.lit(1)).alias("outages"), F.count_if(~F.col("still_open")).alias("repaired"))
+        .withColumn("__longest_first", -F.col("duration_seconds"))
+    )
+
+    def day(c: str) -> Column:
+        return F.floor(F.col(c) / SECONDS_PER_DAY)
+
+    at_risk = running_sum_within_key(
+        lengths, ["segment"], ["__longest_first"], "outages", "at_risk", bucket=day("__longest_first")
+    ).where(F.col("repaired") > 0)
+    # Where all at risk were repaired the share is 0, and no later row follows.
+    all_repaired = F.col("repaired") == F.col("at_risk")
+    stays = F.when(all_repaired, 0.0).otherwise(F.log1p(-F.col("repaired") / F.col("at_risk")))
+    curve = running_sum_within_key(
+        at_risk.withColumn("__stays", stays), ["segment"], ["duration_seconds"], "__stays", "__share", bucket=day("duration_seconds")
+    )
+    share = F.when(all_repaired, 0.0).otherwise(F.exp("__share"))
+    return curve.select("segment", "duration_seconds", "at_risk", "repaired", share.alias("still_down_share"))
+
+
 def longest_outages(mon: DataFrame, prov: DataFrame, cutoff: Cutoff = DEFAULT_CUTOFF, k: int = 100) -> DataFrame:
     """The ``k`` longest outage periods (ties at the boundary kept) with the customer at their start."""
     periods = outage_periods(mon, cutoff).drop("downtime_end")

@@ -468,3 +468,12 @@ _TIMELINE = (MON_CTE, PROV_CTE, OUTAGE_PERIODS_CTE, PROV_LAST_AT_INSTANT_CTE, SE
 SERVICE_TIMELINE_SQL = with_ctes(*_TIMELINE) + (
     f"SELECT *, {_sec('valid_to')} - {_sec('valid_from')} AS duration_seconds FROM service_timeline"
 )
+
+REPAIR_TIME_CURVE_SQL = with_ctes(*_ATTRIBUTED) + f"""
+SELECT segment, duration_seconds, at_risk, repaired,
+       product(1 - repaired / at_risk) OVER (PARTITION BY segment ORDER BY duration_seconds) AS still_down_share
+FROM (
+  SELECT segment, duration_seconds, count(*) FILTER (NOT still_open) AS repaired,
+         CAST(sum(count(*)) OVER (PARTITION BY segment ORDER BY duration_seconds DESC) AS BIGINT) AS at_risk
+  FROM attributed_outages WHERE {_REAL} GROUP BY segment, duration_seconds)
+WHERE repaired > 0"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -105,6 +105,18 @@ def normalize_provisioning(raw: DataFrame) -> DataFrame:
     )
 
 
+def arrival_time(source_file: Column | str = "source_file") -> Column:
+    """When a drop file arrives: at the end of the hour or day (UTC) that its name carries.
+
+    ``..._2026030100_c00.csv`` is an hourly file, ``..._20260301_c00.csv`` a
+    daily one; other names give NULL.
+    """
+    stamp = F.regexp_extract(source_file, r"_(\d{8}|\d{10})_[^/]*$", 1)
+    text = F.regexp_replace(F.rpad(stamp, 10, "0"), r"^(\d{4})(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:00:00Z")
+    length = F.when(F.length(stamp) == 10, 3600).otherwise(86400)
+    return F.timestamp_seconds(F.unix_seconds(parse_instant(text)) + length)
+
+
 def read_raw_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(MONITORING_RAW_SCHEMA).parquet(table_path(tables_dir, "monitoring"))
 

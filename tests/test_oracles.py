@@ -24,7 +24,7 @@ BATCH_QUERIES = [
     "merged_outages", "daily_outage_anomalies", "monitoring_quarantine", "provisioning_quarantine",
     "duplicate_deliveries", "late_arrivals", "file_ingest_audit", "loaded_event_counts", "assignment_history",
     "provisioning_before_outage", "status_at_provisioning", "provisioned_while_down", "customer_downtime_exposure",
-    "status_at_cutoffs", "affected_at_cutoffs", "request_reports", "service_timeline",
+    "status_at_cutoffs", "affected_at_cutoffs", "request_reports", "service_timeline", "repair_time_curve",
 ]
 
 

@@ -477,3 +477,8 @@ FROM (
          CAST(sum(count(*)) OVER (PARTITION BY segment ORDER BY duration_seconds DESC) AS BIGINT) AS at_risk
   FROM attributed_outages WHERE {_REAL} GROUP BY segment, duration_seconds)
 WHERE repaired > 0"""
+
+PLAIN_FEED_DOWN_COUNTS_SQL = with_ctes(MON_CTE) + """
+SELECT time_bucket(INTERVAL 5 MINUTE, time) AS window_start, time_bucket(INTERVAL 5 MINUTE, time) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS down_observations, count(DISTINCT service_id) AS services_down
+FROM mon WHERE time IS NOT NULL AND service_id <> '' AND status = 'DOWN' GROUP BY 1, 2"""

@@ -5,14 +5,16 @@ line, a malformed time, odd statuses and both tombstone forms.
 """
 
 import os
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 
 from eventstate.plans import history as H
 from eventstate.plans import outages as O
 from eventstate.sources.feeds import normalize_monitoring, normalize_provisioning
-from eventstate.streaming import feeds, incremental, state
+from eventstate.streaming import feeds, incremental, landed_queries, notices, plain_feed, state, tables
 from tests.helpers import rows
 
 MON_HEADER = "time,service_id,status,source_file,line_no\n"
@@ -132,3 +134,107 @@ def test_maintained_tables_equal_batch_results(spark, work):
     periods = incremental.stored_periods(spark, f"{work}/p").select("service_id", "downtime_start", "downtime_end")
     assert rows(periods) == rows(O.open_ended_periods(mon, None))
     assert rows(incremental.stored_history(spark, f"{work}/h")) == rows(H.assignment_history(prov))
+
+
+def test_untouched_parts_keep_their_files_and_old_versions_go(spark, work):
+    schema = state.CURRENT_ASSIGNMENT_SCHEMA
+    path = f"{work}/table"
+
+    def put(batch_id, *changed):
+        changes = spark.createDataFrame([(s, c, None) for s, c in changed], schema)
+        tables.upsert(spark, path, schema, changes, ["service_id"], batch_id, delete_when=tables.F.col("customer_id").isNull())
+        return {os.path.join(d, n) for d, _, names in os.walk(path) for n in names if n.startswith("part-")}
+
+    services = [f"s{i}" for i in range(60)]
+    first = put(0, *((s, "a") for s in services))
+    second = put(1, ("s7", "b"), ("s8", None))
+    assert first < second and len(second - first) <= 2
+    for _ in range(2):  # a batch that is replayed changes nothing
+        third = put(2, ("s7", "c"), ("s8", "d"))
+        got = {r.service_id: r.customer_id for r in tables.read_current(spark, path, schema).collect()}
+        assert got == {s: {"s7": "c", "s8": "d"}.get(s, "a") for s in services}
+        assert len(third) == len(second)
+
+
+def step_by_step(mon, prov):
+    """Notices of made-up lines (step, time, service, ...), from the whole list after each step."""
+    log, before = [], {}
+    for step in sorted({r[0] for r in mon + prov}):
+        status, holder = {}, {}
+        for _, time, service, value in sorted(r for r in mon if r[0] <= step):
+            status[service] = max(status.get(service, ("", "")), (time, value))
+        for _, time, service, customer, segment in [r for r in prov if r[0] <= step]:
+            holder[service] = max(holder.get(service, ("", "", "")), (time, customer, segment))
+        now = {(s, holder[s][1]): holder[s][2] for s in status if status[s][1] == "DOWN" and holder.get(s, ("", ""))[1]}
+        log += [(*pair, step, "cleared", before[pair]) for pair in before.keys() - now.keys()]
+        log += [(*pair, step, "down", now[pair]) for pair in now.keys() - before.keys()]
+        before = now
+    return sorted(log)
+
+
+def test_notices_across_stops(spark, work):
+    """Made-up hourly files in random order of event time; the job stops after every few hours."""
+    rng = random.Random(3)
+    mon, prov = [], []
+    for hour in range(1, 24):
+        for _ in range(6):
+            time = f"2021-04-14T{max(0, hour - rng.choice((0, 0, 1, 5))):02d}:{rng.randint(0, 59):02d}:00Z"
+            mon.append((hour, time, f"s{rng.randint(0, 4)}", rng.choice(("UP", "DOWN", "DOWN", "MAINT"))))
+    for day in (1, 2):
+        for _ in range(12):
+            time = f"2021-04-{12 + day}T{rng.randint(0, 23):02d}:00:00Z"
+            prov.append((24 * (day - 1), time, f"s{rng.randint(0, 4)}", rng.choice(("", "a", "b")), rng.choice(("B", "R"))))
+    mon += [(30, "2021-04-15T05:00:00Z", "s1", "DOWN"), (31, "2021-04-15T06:00:00Z", "s1", "UP")]
+    want = [(s, c, step, change, segment) for s, c, step, change, segment in step_by_step(mon, prov)]
+    for stop in (0, 5, 6, 17, 24, 40):
+        start = {0: -1, 5: 0, 6: 5, 17: 6, 24: 17, 40: 24}[stop]
+        for name, header, given in (("mon", MON_HEADER, mon), ("prov", PROV_HEADER, prov)):
+            lines = []
+            for step, *fields in (r for r in given if start < r[0] <= stop):
+                ended = datetime(2021, 4, 14) + timedelta(hours=step)
+                stamp = f"{ended - timedelta(hours=1):%Y%m%d%H}" if name == "mon" else f"{ended - timedelta(days=1):%Y%m%d}"
+                lines.append(",".join([*fields, f"x/{name}_{stamp}_c00.csv", "2"]))
+            if lines:
+                write_files(f"{work}/{name}/{stop}", header, [lines, lines[:3]])
+            os.makedirs(f"{work}/{name}", exist_ok=True)
+        feeds.await_all([notices.log_notices(feeds.monitoring_stream(spark, f"{work}/mon"), feeds.provisioning_stream(spark, f"{work}/prov"), f"{work}/job")])
+        got = [(r[0], r[1], int((r[2] - datetime(2021, 4, 14)).total_seconds()) // 3600, *r[3:]) for r in notices.notices(spark, f"{work}/job").collect()]
+        assert sorted(got) == [r for r in want if r[2] <= stop]
+    assert len(want) > 20
+
+
+def test_equal_lines_of_a_plain_feed_all_count(spark, work):
+    """Made-up lines, spread differently over files and runs."""
+    lines = ["2021-04-14T08:00:01Z,s1,DOWN"] * 3 + ["2021-04-14T08:04:59Z,s2,DOWN", "2021-04-14T08:05:00Z,s2,DOWN", "x,s2,DOWN", "2021-04-14T08:00:01Z,,DOWN", '2021-04-14T08:00:01Z,"",DOWN', "2021-04-14T08:00:01Z,s3,DOWN ", "2021-04-14T08:00:01Z,s3,"]
+    found = []
+    for name, files in (("one", [lines]), ("many", [lines[:1], lines[1:4], lines[4:]])):
+        for i, part in enumerate(files):
+            write_files(f"{work}/{name}/{i}", "time,service_id,status\n", [part])
+            landed = plain_feed.land_plain_feed(spark, f"{work}/{name}", f"{work}/{name}-out", f"{work}/{name}-ck", files_per_batch=1)
+        assert landed.count() == len(lines)
+        found.append([r[2:] for r in plain_feed.down_counts(landed).orderBy("window_start").collect()])
+    assert found == [[(4, 2), (1, 1)]] * 2
+
+
+def test_landed_tables_answer_any_cutoff(spark, work):
+    later = ["2021-04-16T08:00:00Z,s1,DOWN,m4,2", "2021-04-17T08:00:00Z,s2,UP,m4,3"]
+    write_files(f"{work}/mon", MON_HEADER, [*MON_FILES, later])
+    write_files(f"{work}/prov", PROV_HEADER, PROV_FILES)
+    with pytest.raises(ValueError):
+        landed_queries.land_and_answer(spark, f"{work}/mon", f"{work}/prov", f"{work}/job", "yesterday")
+    assert not os.path.exists(f"{work}/job")
+    cutoff = "2021-04-14T08:00:09Z"
+    got = {r[0]: tuple(r[1:]) for r in landed_queries.land_and_answer(spark, f"{work}/mon", f"{work}/prov", f"{work}/job", cutoff).collect()}
+    mon = batch_rows(spark, [*MON_FILES, later], feeds.MONITORING_FEED_SCHEMA, normalize_monitoring)
+    prov = batch_rows(spark, PROV_FILES, feeds.PROVISIONING_FEED_SCHEMA, normalize_provisioning)
+    for name, result in landed_queries.landed_results(spark, f"{work}/job/landed", cutoff).items():
+        given = [x for x in (mon, prov) if name not in ("latest_status", "outage_periods") or x is mon]
+        plain = getattr(O, name)(*(given if name != "active_assignments" else [prov]), cutoff)
+        assert rows(spark.read.parquet(f"{work}/job/results/{name}")) == rows(plain) == rows(result)
+        assert got[name][0] == plain.count()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("PartitionFilters: [isnotnull(event_day") == plan.count("FileScan parquet")
+    stats = O.business_outage_stats(mon, prov, cutoff).first()
+    assert got["business_outages"][3:] == tuple(stats)
+    again = {r[0]: r[1] for r in landed_queries.answer_from_landed(spark, f"{work}/job/landed", f"{work}/later", "2021-04-18T00:00:00Z").collect()}
+    assert again["outage_periods"] == O.outage_periods(mon, "2021-04-18T00:00:00Z").count() > got["outage_periods"][0]

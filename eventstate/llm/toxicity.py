@@ -40,7 +40,7 @@ TRAINING_ROWS = 12_000
 LEAST_LIFT = 4.0
 #: ... and the difference is so many standard errors.
 LEAST_EVIDENCE = 5.0
-#: Score from which a text with toxic words counts as toxic.
+#: Score from which a text counts as toxic.
 PREDICT_FROM = 0.3
 
 _WORDS = re.compile(r"\w+")
@@ -178,6 +178,7 @@ def _judge(
 
     A text is toxic only by its own words: a high intercept alone tells how
     common toxic texts were among the labelled ones, and ``names``, the terms for groups, say nothing.
+    So the score of a text without words that speak for toxicity stays below ``PREDICT_FROM``.
     """
     margins, speaking = np.full(len(texts), bias), np.zeros(len(texts))
     for i, text in enumerate(texts):
@@ -186,7 +187,8 @@ def _judge(
             margins[i] += weight
             speaking[i] += 0.0 if code in names else weight
     scores = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
-    return scores, (scores >= PREDICT_FROM) & (speaking > 0)
+    scores = np.where(speaking > 0, scores, np.minimum(scores, 0.99 * PREDICT_FROM))
+    return scores, scores >= PREDICT_FROM
 
 
 def _judge_of(docs: DataFrame, model: tuple[Mapping[int, float], float]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:

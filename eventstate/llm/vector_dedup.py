@@ -5,7 +5,9 @@ all vectors by these bits and compares every vector with its neighbours in a
 bounded window.  Close vectors share a long run of first bits, so in some pass they
 stand near each other; pairs whose cosine is high enough are links, and links of
 all passes are united into groups.  The number of passes follows from the
-number of vectors, so that the chance to find a pair stays the same at any size.
+number of vectors as if they were evenly spread.  Where many point in similar directions
+that is too few, so a sample of vectors is then compared with all others: while
+their links lead out of their groups too often, more passes follow.
 
 Equal vectors are sorted once.  Members of a group are then compared with each
 other in full, in square blocks spread over tasks, so the counts of links do not depend on
@@ -33,6 +35,8 @@ LEAST_COSINE = 0.9
 WINDOW = 256
 #: Chance to find a pair of the least similar links in some pass.
 RECALL = 0.995
+#: Vectors whose links are checked against all others.
+CHECKED = 1024
 #: Hyperplanes for each pass.
 PLANES = 63
 #: Members of a group that one task compares with as many others.
@@ -66,20 +70,20 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], names=["vec_id", "vector", "digest"])
 
 
-def _window_links(distinct: DataFrame, passes: int, least_cosine: float) -> DataFrame:
-    """Edges ``(a, b)`` that join all pairs found within the windows of ``passes`` sorts."""
+def _window_links(distinct: DataFrame, passes: range, least_cosine: float) -> DataFrame:
+    """Edges ``(a, b)`` that join all pairs found within the windows of ``passes``, one sort each."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
+        planes: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             sizes = np.array(batch.column("size"))
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 rows = _unit_rows(part.column("vector"))
-                if size not in planes:
-                    planes[size] = np.random.default_rng(7).standard_normal((passes, size, PLANES))
-                for k in range(passes):
-                    bits = rows @ planes[size][k] > 0
+                for k in passes:
+                    if (size, k) not in planes:
+                        planes[size, k] = np.random.default_rng([7, k]).standard_normal((size, PLANES))
+                    bits = rows @ planes[size, k] > 0
                     code = bits.astype(np.int64) @ (1 << np.arange(PLANES - 1, -1, -1, dtype=np.int64))
                     # One pass over vectors of one length is one stretch of the sort.
                     stretch = np.full(len(rows), k * (1 << 32) + size)
@@ -120,6 +124,54 @@ def _window_links(distinct: DataFrame, passes: int, least_cosine: float) -> Data
     )
 
 
+def _missed_links(distinct: DataFrame, groups: DataFrame, least_cosine: float, seed: int) -> tuple[DataFrame, float]:
+    """Links ``(a, b)`` of some vectors that lead out of their groups, and their share of all links of these.
+
+    Each ``seed`` checks other vectors, as links once missed are known from then on.
+    """
+    named = distinct.join(groups, distinct["id"] == groups["node"], "left").select("id", "size", F.coalesce("label", "id").alias("label"), "vector")
+    sample = named.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(CHECKED).toArrow()  # bounded, so it may go to every task
+    by_size = {}
+    for size in np.unique(sample.column("size")):
+        part = sample.filter(pa.array(np.array(sample.column("size")) == size))
+        by_size[int(size)] = (np.array(part.column("id")), np.array(part.column("label")), _unit_rows(part.column("vector").combine_chunks()))
+    sent = distinct.sparkSession.sparkContext.broadcast(by_size)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array(batch.column("size"))
+            for size in np.unique(sizes):
+                if int(size) not in sent.value:
+                    continue
+                part = batch.filter(pa.array(sizes == size))
+                ids, labels, rows = sent.value[int(size)]
+                own = np.array(part.column("id"))
+                near = (_unit_rows(part.column("vector")) @ rows.T >= least_cosine) & (own[:, None] != ids)
+                a, b = np.nonzero(near & (np.array(part.column("label"))[:, None] != labels))
+                links = np.r_[near.sum(), np.zeros(len(a), np.int64)]  # the first row counts, the others are edges
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([None, *own[a].tolist()], pa.int64()), pa.array([None, *ids[b].tolist()], pa.int64()), pa.array(links)], names=["a", "b", "links"]
+                )
+
+    found = saved(named.mapInArrow(compare, "a long, b long, links long"))
+    missed, links = found.agg(F.count("a"), F.sum("links")).first()
+    return found.where("a IS NOT NULL").select("a", "b"), missed / (links or 1)
+
+
+def _groups(distinct: DataFrame, least_cosine: float) -> DataFrame:
+    """``(node, label)`` of every vector with links, from as many passes as it takes to find them."""
+    step = passes_needed(distinct.count(), least_cosine)
+    edges, done = None, 0
+    while True:
+        found = _window_links(distinct.select("id", "size", "vector"), range(done, done + step), least_cosine)
+        done += step
+        groups = saved(connected_components(found if edges is None else found.unionByName(edges)))
+        missed, share = _missed_links(distinct, groups, least_cosine, done)
+        if share <= 1 - RECALL:
+            return groups
+        edges = groups.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(missed)
+
+
 def _count_links(members: DataFrame, least_cosine: float) -> DataFrame:
     """``(id, linked)``: copies of other vectors linked to each member ``(label, id, copies, vector)`` of a group."""
     sizes = members.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -166,8 +218,7 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -> D
         .agg(F.min(F.struct("vec_id", "vector")).alias("least"), F.count(F.lit(1)).alias("copies"))
         .select("digest", F.col("least.vec_id").alias("id"), "copies", F.size("least.vector").cast("long").alias("size"), "least.vector")
     )
-    passes = passes_needed(distinct.count(), least_cosine)
-    groups = saved(connected_components(_window_links(distinct.select("id", "size", "vector"), passes, least_cosine)))
+    groups = _groups(distinct, least_cosine)
     members = distinct.join(groups, distinct["id"] == groups["node"]).select("label", "id", "copies", "vector")
     counts = _count_links(members, least_cosine).withColumnRenamed("id", "counted")
     labels = (

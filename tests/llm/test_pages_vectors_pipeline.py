@@ -1,6 +1,7 @@
 """Web pages, embeddings and the whole pipeline on small made-up rows."""
 
 import random
+import time
 
 import numpy as np
 
@@ -31,6 +32,51 @@ def test_sections_of_uneven_length_stay():
     assert html_text.main_text(page) == "\n\n".join(parts)
 
 
+def test_page_layouts_keep_the_article():
+    """Made-up pages whose wrappers are named for what stands beside the article."""
+    text = "High water, as a rule, comes twice a day.\n\nNobody, so far, has seen it otherwise."
+    article = "".join(f"<p>{part}</p>" for part in text.split("\n\n"))
+    beside = '<div class="cookie-banner"><p>We use cookies, as all do.</p></div><section class="comment-list"><p>Nice, thanks, all!</p></section>'
+    for page in (
+        f'<body class="has-sidebar">{article}{beside}</body>',
+        f'<html class="header-fixed"><body class="comments-open"><div>{article}</div>{beside}</body></html>',
+        f'<body><form action="x">{beside}<div>{article}<input name=a><button>Go</button></div></form></body>',
+        f'<div class="page header" id="search"><main>{article}</main>{beside}</div>',
+        f'<article>{article.replace("<p>Nobody", "<section id=social-policy><p>Nobody")}</section></article>{beside}',
+    ):
+        assert html_text.main_text(page) == text
+    assert html_text.main_text(beside) == ""
+
+
+def test_deeply_nested_pages_take_little_time():
+    start = time.process_time()
+    assert html_text.main_text("<div><p>a, b" * 8000).count("a, b") == 8000
+    assert time.process_time() - start < 3
+
+
+def test_odd_pages(spark):
+    """No rows, repeated rows and further columns with the names of results."""
+    rows = [(1, "u", "<p>a, b</p>", "x", 5)] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    assert [tuple(r) for r in html_text.page_texts(pages).collect()] == [(1, "u", "a, b", 4)] * 2
+    assert html_text.page_texts(pages.where("false")).count() == 0
+
+
+def test_crowded_vectors_get_more_passes(spark, monkeypatch):
+    """Vectors around one direction, with one small window, so that the first passes find few links."""
+    monkeypatch.setattr(vector_dedup, "WINDOW", 4)
+    monkeypatch.setattr(vector_dedup, "passes_needed", lambda vectors, least_cosine: 2)
+    rng = np.random.default_rng(6)
+    rows = 1.5 + rng.standard_normal((1200, 24))
+    rows[600:] = rows[:600] + 0.5 * rng.standard_normal((600, 24))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = np.triu(unit @ unit.T >= 0.9, 1)
+    given = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    label = {r.vec_id: r.component_id for r in vector_dedup.near_vectors(given).collect()}
+    joined = [label[a] == label[b] for a, b in zip(*map(np.ndarray.tolist, np.nonzero(near)))]
+    assert len(joined) > 500 and np.mean(joined) > 0.98
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     rows = rng.standard_normal((400, 16))
@@ -78,7 +124,7 @@ def test_documents_stay_when_labels_tell_nothing(spark, scratch):
         labels = docs.selectExpr("doc_id", f"{toxic or 1} AS toxic").where("true" if toxic else "false")
         labels.write.parquet(f"{scratch}/labels-{name}/labels.parquet")
         assert corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/labels-{name}").count() == 12
-        assert toxicity.toxicity(docs, labels).where("predicted = 1").count() == 0
+        assert toxicity.toxicity(docs, labels).where("predicted = 1 OR score >= 0.3").count() == 0
 
 
 def test_whole_pipeline(spark, small_tables):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventstate.llm.text import read_table, written
-from eventstate.llm.words import chunks, mixed, spans, word_codes
+from eventstate.llm.words import CHUNK_BYTES, chunks, mixed, spans, word_codes
 
 #: Documents of a language that must hold a term.
 LEAST_DOCS = 30
@@ -40,7 +40,7 @@ def _count_terms(docs: DataFrame) -> DataFrame:
             names = list(numbers)
             group_of = np.array([numbers[group] for group in groups])
             yield rows([names[i] for i in range(len(names))], [""] * len(names), np.zeros(len(names), int), np.bincount(group_of))
-            for first, data, offsets in chunks(batch.column(2).to_pylist()):
+            for first, data, offsets in chunks(batch.column(2).to_pylist(), 2 * CHUNK_BYTES):
                 starts, ends = spans(data, _IN_TERM)
                 doc = np.searchsorted(offsets, starts, side="right") - 1
                 codes = word_codes(data, starts, ends)

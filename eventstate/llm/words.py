@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 #: Bytes that are read at once when a batch of texts is cut into chunks; a longer text is a chunk of its own.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 #: Bytes that are hashed at once.
 BLOCK = 1 << 20
 

@@ -33,11 +33,13 @@ LONGEST = 5
 #: Phrases returned for each language.
 MOST = 2000
 #: One in so many documents proposes phrases ...
-SAMPLE_OF = 10
+SAMPLE_OF = 20
 #: ... that it holds so many times as often as a phrase with the least count should stand there.
 SAMPLE_SHARE = 0.3
 #: The filter of proposed phrases has at most so many words of 64 bits.
 FILTER_WORDS = 1 << 22
+#: Bits of a code that the filter reads; beyond a task, codes have no others.
+CODE_BITS = np.uint64((1 << 42) - 1)
 #: Counts that a task hands over at once.
 ROWS = 1 << 16
 
@@ -88,7 +90,7 @@ def _count_sample(docs: DataFrame, longest: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seed, _, data in _texts_by_lang(batches):
             for codes, whole, _, _ in _phrases(data, seed, longest):
-                different, n = np.unique(codes[whole], return_counts=True)
+                different, n = np.unique(codes[whole] & CODE_BITS, return_counts=True)
                 yield from _rows(code=different.view(np.int64), n=n)
 
     return docs.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -132,7 +134,7 @@ def _count_known(docs: DataFrame, filters: Sequence[Filter], longest: int) -> Da
             at = np.flatnonzero(open_now)
             known, known_before = _among(codes[at], now), _among(codes[at], before)
             fresh = ~(open_before[at] & (known_before | ~known))
-            border = codes[at[fresh & ~known]]
+            border = codes[at[fresh & ~known]] & CODE_BITS
             yield from rows(None, None, *np.unique(border, return_counts=True))
             named = at[fresh & known]
             different, first, n = np.unique(codes[named], return_index=True, return_counts=True)
@@ -140,7 +142,7 @@ def _count_known(docs: DataFrame, filters: Sequence[Filter], longest: int) -> Da
                 own = slice(part, part + ROWS)
                 some = named[first[own]]
                 words = [b" ".join(raw[a:b].split()).decode() for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)]
-                yield from rows(lang, words, different[own], n[own])
+                yield from rows(lang, words, np.zeros_like(different[own]), n[own])
             open_now = np.zeros_like(open_now)
             open_now[at] = known
             open_before[at] &= known_before

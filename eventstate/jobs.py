@@ -20,7 +20,7 @@ from eventstate.plans import history as H
 from eventstate.plans import outages as O
 from eventstate.plans import quality as Q
 from eventstate.plans import report as R
-from eventstate.plans import restatements
+from eventstate.plans import forecast, restatements
 from eventstate.sources.feeds import (
     read_monitoring,
     read_provisioning,
@@ -293,3 +293,7 @@ def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restatements.report_restatements(
         _mon(spark, tables_dir), _prov(spark, tables_dir), read_report_requests(spark, tables_dir)
     )
+
+
+def outage_duration_forecast(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return forecast.outage_duration_forecast(_mon(spark, tables_dir), _prov(spark, tables_dir), cutoff)

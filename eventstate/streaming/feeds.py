@@ -91,6 +91,7 @@ def land_stream(
     writer = (
         normalize(stream)
         .withColumn(EVENT_DAY, utc_day("time"))
+        .hint("rebalance", EVENT_DAY)  # a batch of many small drop files leaves few files for each day
         .writeStream.format("parquet")
         .partitionBy(EVENT_DAY)
         .option("checkpointLocation", checkpoint)

@@ -14,7 +14,7 @@ import pytest
 from eventstate.plans import history as H
 from eventstate.plans import outages as O
 from eventstate.sources.feeds import normalize_monitoring, normalize_provisioning
-from eventstate.streaming import feeds, incremental, landed_queries, notices, plain_feed, state, tables
+from eventstate.streaming import feeds, gathered, incremental, landed_queries, notices, plain_feed, state, tables
 from tests.helpers import rows
 
 MON_HEADER = "time,service_id,status,source_file,line_no\n"
@@ -101,6 +101,49 @@ def test_landed_days_after_the_cutoff_are_not_read(spark, work):
     assert rows(O.latest_status(until, cutoff)) == rows(O.latest_status(landed, cutoff))
 
 
+def _data_files(root):
+    return {os.path.join(folder, n): os.path.getmtime(os.path.join(folder, n)) for folder, _, names in os.walk(root) for n in names if n.endswith(".parquet")}
+
+
+def test_small_files_are_gathered_by_day(spark, work):
+    """Files that come in three runs leave one file a day, and each line as often as it came."""
+    later = ["2021-04-15T00:00:00Z,s1,UP,m4,2"]
+    write_files(f"{work}/prov", PROV_HEADER, PROV_FILES)
+    other_day = None
+    for i, lines in enumerate([MON_FILES[0] + later, MON_FILES[1], MON_FILES[2]]):
+        write_files(f"{work}/mon/{i}", MON_HEADER, [lines])
+        streams = feeds.monitoring_stream(spark, f"{work}/mon"), feeds.provisioning_stream(spark, f"{work}/prov")
+        found = gathered.land_both_gathered(*streams, f"{work}/landed")
+        before, other_day = other_day, {f: t for f, t in _data_files(f"{work}/landed/monitoring/part=20210415").items()}
+        assert before in (None, other_day)
+    got = {(r.stream, str(r.event_date)): (r.rows, r.files) for r in found.collect()}
+    assert got == {
+        ("monitoring", "2021-04-14"): (9, 1), ("monitoring", "2021-04-15"): (1, 1), ("monitoring", "None"): (2, 1),
+        ("provisioning", "2021-04-14"): (5, 1), ("provisioning", "None"): (1, 1),
+    }
+    want = batch_rows(spark, [*MON_FILES, later], feeds.MONITORING_FEED_SCHEMA, normalize_monitoring)
+    assert rows(gathered.read_gathered(spark, f"{work}/landed/monitoring", want.schema)) == rows(want)
+    until = gathered.read_gathered(spark, f"{work}/landed/monitoring", want.schema, until="2021-04-14T23:00:00Z")
+    assert rows(until) == rows(want.where("to_date(time) = '2021-04-14'"))
+    files = _data_files(f"{work}/landed")
+    gathered.land_both_gathered(*streams, f"{work}/landed")
+    assert _data_files(f"{work}/landed") == files
+
+
+def test_a_replayed_batch_and_a_large_day(spark, work):
+    """A day over the limit takes several files; a batch that runs twice adds its lines once."""
+    lines = batch_rows(spark, MON_FILES, feeds.MONITORING_FEED_SCHEMA, normalize_monitoring)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # it would join files as small as these
+    try:
+        for batch in (0, 1, 1):
+            gathered.add_rows(lines, f"{work}/t", batch, rows_per_file=3)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows(gathered.read_gathered(spark, f"{work}/t", lines.schema)) == rows(lines.union(lines))
+    files = {r.part: r.files for r in tables.current_files(spark, f"{work}/t").collect()}
+    assert 1 < files[20210414] <= 7
+
+
 def test_restart_lands_each_line_exactly_once(spark, work):
     for i, lines in enumerate(MON_FILES):
         write_files(f"{work}/in_{i}", MON_HEADER, [lines])

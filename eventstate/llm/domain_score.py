@@ -1,167 +1,160 @@
 """Cross-entropy difference: how much a text reads like a target corpus.
 
-Two n-gram models with the same vocabulary, the 256 bytes of UTF-8, and the
-same smoothing are counted: one over the target documents, one over all documents as
-background.  A document's score is its mean loss per byte under the background
-less that under the target, so texts like the target score higher.
-
-Counts are added up within tasks and then by a shuffle over the n-grams.  Longer
-n-grams are counted by hash, in a table of fixed size for each order: that
-bounds what is sent to every task, however large the corpus is.
+Two models of word pairs are counted, one over the target documents and one over all documents as
+background.  They share one vocabulary, all words of the corpus, and the same smoothing.  A
+document's score is its mean loss per word under the background less that under the
+target, so texts like the target score higher.
+
+The counts are a table with a row for every pair of words in the corpus, so the models grow with it.
+Losses are worked out once for each pair, and documents then look theirs up by a join.  Pairs that
+make up more than a fixed share of the corpus need none: there can only be so many of them, so
+tasks hold them in memory, and what is left to the join has no hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstate.llm.text import read_table
+from eventstate.llm.text import join_groups_evenly, read_table, written
+from eventstate.llm.words import chunks, mixed, spans, word_codes
 
-#: Length of the longest n-grams.
-ORDER = 5
-#: Places in the table of an order, as a power of two.
-TABLE_BITS = 21
-#: Weight of the shorter n-gram's estimate, in observations.
+#: Weight of the single word's estimate, in observations of the word before it.
 PRIOR = 4.0
-#: Bytes handled at once; a longer text is read in pieces that overlap.
-PIECE = 1 << 20
+#: Pairs that make up at least one in so many of all pairs are common; there are no more of them than this.
+COMMON = 1 << 18
 
+_IN_WORD = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
-class Models(NamedTuple):
-    """Counts of both models by order; ``target[k]`` and ``background[k]`` hold (k+1)-grams."""
 
-    target: list[np.ndarray]
-    background: list[np.ndarray]
+def word_pairs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each run of texts: number of the text, code of the word before (0 at the start), of the word, and of the pair."""
+    for first, data, offsets in chunks(texts):
+        starts, ends = spans(data, _IN_WORD)
+        words = word_codes(data, starts, ends)
+        owner = np.searchsorted(offsets, starts, side="right") - 1
+        before = np.zeros_like(words)
+        before[1:] = np.where(owner[1:] == owner[:-1], words[:-1], 0)
+        yield owner + first, before, words, mixed(before * np.uint64(3) + words)
 
 
-def ngram_places(data: np.ndarray, order: int = ORDER) -> list[np.ndarray]:
-    """For k = 1 to ``order``, the table place of the k-gram that ends at each byte.
-
-    N-grams reach back over the start of ``data`` as if zero bytes stood there.
-    """
-    places, code = [], np.zeros(len(data), dtype=np.uint64)
-    for k in range(order):
-        before = np.zeros(len(data), dtype=np.uint64)
-        before[k:] = data[: max(0, len(data) - k)]
-        code = code | (before << np.uint64(8 * k))
-        if 8 * (k + 1) <= TABLE_BITS:
-            places.append(code.astype(np.int64))
-        else:
-            mixed = (code + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            places.append((mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64))
-    return places
-
-
-def _pieces(text: str | None, order: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Parts of the text's bytes, and how many first bytes of each belong to the part before."""
-    data = np.frombuffer((text or "").encode(), dtype=np.uint8)
-    for start in range(0, len(data), PIECE):
-        lead = min(start, order - 1)
-        yield data[start - lead : start + PIECE], lead
-
-
-def count_models(docs: DataFrame, order: int = ORDER) -> Models:
-    """Both models from ``docs (text, is_target)``; all of its texts are background."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, order, 1 << TABLE_BITS), dtype=np.int64)
-        waiting: tuple[list, list] = ([], [])
-
-        def add_up(least: int) -> None:
-            """Counts the places that wait, of all texts and of target texts, if there are enough."""
-            for row, listed in enumerate(waiting):
-                if sum(len(places[0]) for places in listed) > least:
-                    for k in range(order):
-                        together = np.concatenate([places[k] for places in listed])
-                        counts[row, k] += np.bincount(together, minlength=1 << TABLE_BITS)
-                    listed.clear()
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``(pair, before, word, background, target)`` from ``docs (text, is_target)``; all of its texts are background."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, is_target in zip(batch.column(0), batch.column(1)):
-                for data, lead in _pieces(text.as_py(), order):
-                    places = [p[lead:].astype(np.int32) for p in ngram_places(data, order)]
-                    waiting[0].append(places)
-                    if is_target.as_py():
-                        waiting[1].append(places)
-                    add_up(PIECE)
-        add_up(0)
-        for k in range(order):
-            seen = np.flatnonzero(counts[0, k])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seen + (k << TABLE_BITS)), *(pa.array(c[k, seen]) for c in counts)],
-                names=["gram", "background", "target"],
-            )
-
-    # At most `order` tables of a fixed number of places.
-    total = (
+            is_target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for owner, before, words, pairs in word_pairs(text.as_py() for text in batch.column(0)):
+                kinds, at, which = np.unique(pairs, return_index=True, return_inverse=True)
+                background = np.bincount(which, minlength=len(kinds))
+                target = np.bincount(which[is_target[owner]], minlength=len(kinds))
+                columns = (kinds.view(np.int64), before[at].view(np.int64), words[at].view(np.int64), background, target)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in columns], names=["pair", "before", "word", "background", "target"]
+                )
+
+    return (
         docs.select("text", "is_target")
-        .mapInArrow(count, "gram long, background long, target long")
-        .groupBy("gram")
+        .mapInArrow(run, "pair long, before long, word long, background long, target long")
+        .groupBy("pair", "before", "word")
         .agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-        .toArrow()
     )
-    tables = np.zeros((2, order << TABLE_BITS), dtype=np.float32)
-    for row, name in enumerate(("target", "background")):
-        tables[row, total.column("gram").to_numpy()] = total.column(name).to_numpy()
-    return Models(*(list(t.reshape(order, -1)) for t in tables))
 
 
-def losses(text: str | None, models: Models) -> tuple[int, float, float]:
-    """Number of bytes and the summed loss of the text under target and background, in nats.
+def pair_losses(counts: DataFrame) -> DataFrame:
+    """``(pair, background, target_loss, background_loss)``: the loss in nats of a word after the one before it.
 
-    The chance of a byte after its context is counted / seen, mixed with the
-    estimate of the next shorter n-gram; the shortest falls back to 1/256.
+    The chance of a word alone is (count + 1) / (all words + vocabulary); after another word it is
+    counted / seen, with that estimate mixed in as ``PRIOR`` observations.
     """
-    order, size, summed = len(models.target), 0, [0.0, 0.0]
-    totals = [float(tables[0][:256].sum(dtype=np.float64)) for tables in models]
-    for data, lead in _pieces(text, order):
-        places = ngram_places(data, order)
-        size += len(data) - lead
-        for m, tables in enumerate(models):
-            chance = np.full(len(data), 1 / 256)
-            for k, table in enumerate(tables):
-                if k == 0:
-                    context = np.full(len(data), totals[m])
-                else:
-                    context = np.r_[0.0, tables[k - 1][places[k - 1][:-1]]]
-                seen = np.minimum(table[places[k]], context)  # hashing may add to one and not the other
-                chance = (seen + PRIOR * chance) / (context + PRIOR)
-            summed[m] -= float(np.log(chance[lead:]).sum())
-    return size, summed[0], summed[1]
+    models = ("target", "background")
+
+    def totals(column: str) -> DataFrame:
+        return counts.groupBy(column).agg(*[F.sum(m).alias(f"{column}_{m}") for m in models], F.count(F.lit(1)).alias("places"))
+
+    words = totals("word")
+    size = words.agg(F.count(F.lit(1)).alias("kinds"), *[F.sum(f"word_{m}").alias(m) for m in models]).first()
+
+    def loss(model: str) -> Column:
+        alone = (F.col(f"word_{model}") + 1) / F.lit(float((size[model] or 0) + size["kinds"] or 1))
+        return -F.log((F.col(model) + PRIOR * alone) / (F.col(f"before_{model}") + PRIOR))
+
+    both = join_groups_evenly(join_groups_evenly(counts, words, ["word"]), totals("before"), ["before"])
+    return both.select("pair", "background", *[loss(m).alias(f"{m}_loss") for m in models])
+
+
+def _look_up(docs: DataFrame, losses: DataFrame) -> DataFrame:
+    """Sums of losses as ``(doc_id, n, target_loss, background_loss)``, several rows for a document."""
+    total = losses.agg(F.sum("background")).first()[0] or 0
+    # No more than COMMON pairs can make up one in COMMON of all.
+    common = losses.where(F.col("background") * COMMON >= total).orderBy("pair").toArrow()
+    held = docs.sparkSession.sparkContext.broadcast(
+        (common.column("pair").to_numpy(), common.column("target_loss").to_numpy(), common.column("background_loss").to_numpy())
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, *known = held.value
+        for batch in batches:
+            ids, done = batch.column(0), 0
+            for owner, _, _, pairs in word_pairs(text.as_py() for text in batch.column(1)):
+                # Rows for common pairs are summed here; texts without words get one too.
+                upto = int(owner[-1]) + 1 if len(owner) else done
+                codes = pairs.view(np.int64)
+                at = np.minimum(np.searchsorted(keys, codes), max(len(keys) - 1, 0))
+                found = keys[at] == codes if len(keys) else np.zeros(len(codes), dtype=bool)
+                sums = [np.bincount(owner[found] - done, weights=loss[at[found]], minlength=upto - done) for loss in known]
+                n = np.bincount(owner[found] - done, minlength=upto - done)
+                yield rows(ids.slice(done, upto - done), None, n, *sums)
+                rare = np.flatnonzero(~found)
+                nothing = np.zeros(len(rare))
+                yield rows(ids.take(pa.array(owner[rare])), codes[rare], np.ones(len(rare), dtype=np.int64), nothing, nothing)
+                done = upto
+            left = np.zeros(len(ids) - done)
+            yield rows(ids.slice(done), None, left.astype(np.int64), left, left)
+
+    def rows(ids: pa.Array, pairs: np.ndarray | None, n: np.ndarray, target: np.ndarray, background: np.ndarray) -> pa.RecordBatch:
+        listed = pa.nulls(len(ids), pa.int64()) if pairs is None else pa.array(pairs)
+        columns = [ids, listed, pa.array(n), *(pa.array(loss, pa.float64()) for loss in (target, background))]
+        return pa.RecordBatch.from_arrays(columns, names=["doc_id", "pair", "n", "target_loss", "background_loss"])
+
+    parts = written(
+        docs.select("doc_id", "text").mapInArrow(run, "doc_id long, pair long, n long, target_loss double, background_loss double")
+    )
+    rare = parts.where(F.col("pair").isNotNull()).select("doc_id", "pair", "n")
+    return (
+        parts.where(F.col("pair").isNull())
+        .drop("pair")
+        .unionByName(rare.join(losses.drop("background"), "pair").drop("pair"))
+    )
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """``(doc_id, n_tokens, target_loss, background_loss, score)``, one row per row of ``docs``.
+    """``(doc_id, n_tokens, target_loss, background_loss, score)``, one row per doc_id, NULL included.
 
-    The target is the rows of ``docs`` whose doc_id is in ``target_ids``.
-    Losses are means per byte; a NULL or empty text has losses and score 0.
-    Without any target row the target model is uniform.  Repeated rows count
-    and are scored each; other columns are ignored.
+    The target is the rows of ``docs`` whose doc_id is in ``target_ids``.  Words are runs of
+    anything but white space, with A to Z in lower case.  Losses are means per word; a
+    text without words has losses and score 0.  Without any target row the target
+    model is uniform.  Rows that repeat a doc_id are scored together; other columns are ignored.
     """
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ids = target_ids.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("target_id")).distinct()
     # The ids grow with the corpus, so they are never sent to every task.
-    marked = marked.join(ids.hint("merge"), F.col("doc_id") == F.col("target_id"), "left").withColumn("is_target", F.col("target_id").isNotNull())
-    models = docs.sparkSession.sparkContext.broadcast(count_models(marked))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = models.value
-        for batch in batches:
-            found = [losses(text.as_py(), both) for text in batch.column(1)]
-            means = [(n, t / max(n, 1), b / max(n, 1), (b - t) / max(n, 1)) for n, t, b in found]
-            columns = zip((pa.int64(), pa.float64(), pa.float64(), pa.float64()), zip(*means))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(v, kind) for kind, v in columns)],
-                names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
+    targets = marked.join(ids.hint("merge"), F.col("doc_id") == F.col("target_id"), "left").withColumn("is_target", F.col("target_id").isNotNull())
+    losses = written(pair_losses(written(count_pairs(targets))))
+    words = F.greatest(F.sum("n"), F.lit(1))
+    return (
+        _look_up(marked, losses)
+        .groupBy("doc_id")
+        .agg(
+            F.sum("n").alias("n_tokens"),
+            (F.sum("target_loss") / words).alias("target_loss"),
+            (F.sum("background_loss") / words).alias("background_loss"),
+        )
+        .withColumn("score", F.col("background_loss") - F.col("target_loss"))
     )
 
 

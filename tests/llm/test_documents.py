@@ -1,5 +1,6 @@
 """Text operations on small made-up documents, against brute force."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventstate.llm import bpe, domain_score, exact_dedup, mixing, sentence_spans, simhash, substring_dedup, toxicity
 
@@ -150,6 +152,30 @@ def test_target_texts_score_higher(spark):
     assert min(s for i, s in scores.items() if i % 2) > max(s for i, s in scores.items() if not i % 2)
 
 
+@pytest.mark.parametrize("common", [1, 4, domain_score.COMMON])
+def test_scores_equal_a_plain_loop(spark, docs, monkeypatch, common):
+    """However many pairs of words count as common."""
+    monkeypatch.setattr(domain_score, "COMMON", common)
+    repeated = docs.union(docs.where("doc_id = 10")).union(docs.where("doc_id = 5").withColumn("doc_id", F.lit(None)))
+    targets = {5, 10, 12}
+    texts = [(r.doc_id, [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", r.text or "")]) for r in repeated.collect()]
+    pairs = [(i, v, w) for i, words in texts for v, w in zip(["", *words], words)]
+    vocabulary = len({w for _, _, w in pairs})
+    sums = {i: [0, 0.0, 0.0] for i, _ in texts}
+    for m, told in enumerate(([p[1:] for p in pairs if p[0] in targets], [p[1:] for p in pairs])):
+        both, first, second = Counter(told), Counter(v for v, _ in told), Counter(w for _, w in told)
+        for i, v, w in pairs:
+            alone = (second[w] + 1) / (len(told) + vocabulary)
+            sums[i][m + 1] -= math.log((both[v, w] + 4 * alone) / (first[v] + 4))
+            sums[i][0] += m
+    got = domain_score.cross_entropy_difference(repeated, spark.createDataFrame([(i,) for i in targets], "doc_id long"))
+    rows = {r[0]: r[1:] for r in got.collect()}
+    assert got.count() == len(rows) == len(sums)
+    for i, (n, target, background) in sums.items():
+        want = (n, target / max(n, 1), background / max(n, 1), (background - target) / max(n, 1))
+        assert rows[i] == pytest.approx(want, abs=1e-9)
+
+
 def test_toxicity_learns_abuse_and_not_who_is_named(spark):
     """Made-up sentences in which abuse often stands beside one group and never beside the other."""
     rows = [(i, f"topic{i % 7} the women are awful{i % 2}" if i % 4 == 0 else f"topic{i % 7} the men met") for i in range(800)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventstate.llm import bpe, exact_dedup, mixing, simhash, toxicity
-from eventstate.llm.text import WHITE, read_table
+from eventstate.llm.text import read_table
 from eventstate.operators.lineage import shared_folder
 
 
@@ -45,25 +45,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; a source's last copy may be cut short.
+    """Documents as often as the mix takes them, always whole.
 
-    A copy that is cut has single spaces between its words.
+    A last copy that the mix takes in part is kept if that is half of it or
+    more, so each source is off its target by at most half a document.
     """
-    taken = (
-        mixing.mix_sources(docs)
-        .groupBy("doc_id")
-        .agg(F.max("copies").alias("_copies"), F.max(F.col("taken") - F.col("copies") * F.col("size")).alias("_words"))
-    )
-    copies = F.sequence(F.lit(1), (F.col("_copies") + F.when(F.col("_words") > 0, 1).otherwise(0)).cast("int"))
-    cut = F.col("_copy") > F.col("_copies")
-    words = F.split(F.regexp_replace("text", f"^{WHITE}", ""), WHITE)
-    text = F.when(cut, F.array_join(F.slice(words, 1, F.col("_words").cast("int")), " ")).otherwise(F.col("text"))
+    part = F.col("taken") - F.col("copies") * F.col("size")
+    copies = F.col("copies") + F.when((part > 0) & (2 * part >= F.col("size")), 1).otherwise(0)
+    taken = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max(copies).cast("int").alias("_copies")).where("_copies > 0")
     return (
         docs.join(taken, "doc_id")
-        .where("_copies + _words > 0")
-        .withColumn("_copy", F.explode(copies))
-        .withColumn("text", text)
-        .withColumn("n_chars", F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )
 

@@ -152,25 +152,39 @@ def test_target_texts_score_higher(spark):
     assert min(s for i, s in scores.items() if i % 2) > max(s for i, s in scores.items() if not i % 2)
 
 
-@pytest.mark.parametrize("common", [1, 4, domain_score.COMMON])
+def test_ngrams_do_not_depend_on_where_texts_are_cut(monkeypatch):
+    def found():
+        return [(first + i, code) for first, owner, codes in domain_score.ngrams(TEXTS) for i, code in zip(owner, codes)]
+
+    whole = found()
+    monkeypatch.setattr(domain_score, "PIECE", 997)
+    assert found() == whole and len(whole) == sum(len((t or "").encode()) for t in TEXTS)
+
+
+@pytest.mark.parametrize("common", [0, 50, domain_score.COMMON])
 def test_scores_equal_a_plain_loop(spark, docs, monkeypatch, common):
-    """However many pairs of words count as common."""
+    """However many n-grams tasks hold in memory."""
     monkeypatch.setattr(domain_score, "COMMON", common)
     repeated = docs.union(docs.where("doc_id = 10")).union(docs.where("doc_id = 5").withColumn("doc_id", F.lit(None)))
     targets = {5, 10, 12}
-    texts = [(r.doc_id, [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", r.text or "")]) for r in repeated.collect()]
-    pairs = [(i, v, w) for i, words in texts for v, w in zip(["", *words], words)]
-    vocabulary = len({w for _, _, w in pairs})
+    texts = [(r.doc_id, re.sub("[A-Z]", lambda c: c[0].lower(), r.text or "").encode()) for r in repeated.collect()]
+    grams = [(i, (b"\0" * 4 + text)[at : at + 5]) for i, text in texts for at in range(len(text))]
     sums = {i: [0, 0.0, 0.0] for i, _ in texts}
-    for m, told in enumerate(([p[1:] for p in pairs if p[0] in targets], [p[1:] for p in pairs])):
-        both, first, second = Counter(told), Counter(v for v, _ in told), Counter(w for _, w in told)
-        for i, v, w in pairs:
-            alone = (second[w] + 1) / (len(told) + vocabulary)
-            sums[i][m + 1] -= math.log((both[v, w] + 4 * alone) / (first[v] + 4))
+    for m, told in enumerate(([g for i, g in grams if i in targets], [g for _, g in grams])):
+        counts = [Counter(g[5 - k :] for g in told) for k in range(1, 6)]
+        seen = [Counter(g[5 - k : 4] for g in told) for k in range(1, 6)]
+        losses = {}
+        for gram in {g for _, g in grams}:
+            chance = 1 / 256
+            for k in range(1, 6):
+                chance = (counts[k - 1][gram[5 - k :]] + 4 * chance) / (seen[k - 1][gram[5 - k : 4]] + 4)
+            losses[gram] = -math.log(chance)
+        for i, gram in grams:
+            sums[i][m + 1] += losses[gram]
             sums[i][0] += m
-    got = domain_score.cross_entropy_difference(repeated, spark.createDataFrame([(i,) for i in targets], "doc_id long"))
-    rows = {r[0]: r[1:] for r in got.collect()}
-    assert got.count() == len(rows) == len(sums)
+    got = domain_score.cross_entropy_difference(repeated, spark.createDataFrame([(i,) for i in targets], "doc_id long")).collect()
+    rows = {r[0]: tuple(r[1:]) for r in got}
+    assert len(got) == len(rows) == len(sums)
     for i, (n, target, background) in sums.items():
         want = (n, target / max(n, 1), background / max(n, 1), (background - target) / max(n, 1))
         assert rows[i] == pytest.approx(want, abs=1e-9)

@@ -1,6 +1,9 @@
 """Physical plans: built-in expressions only, pruning and pushdown into the scan."""
 
+import re
+
 from eventstate.plans import analytics as A
+from eventstate.plans import history as H
 from eventstate.plans import outages as O
 from eventstate.sources.feeds import MONITORING_SCHEMA, read_monitoring, read_provisioning
 
@@ -29,3 +32,11 @@ def test_cutoff_and_columns_reach_a_typed_scan(spark, small_tables, scratch):
     text = O.latest_status(landed)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(service_id), IsNotNull(time), LessThanOrEqual(time," in text
     assert "source_file" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_no_window_is_read_to_its_end_for_each_row(spark, small_tables):
+    m, p = read_monitoring(spark, small_tables), read_provisioning(spark, small_tables)
+    for df in [A.longest_outages(m, p), O.status_periods(m), H.service_timeline(m, p), H.assignment_history(p)]:
+        frames = re.findall(r"specifiedwindowframe\(\w+, (.*?), (\S+?\$?(?:\(\))?)\)", plan(df))
+        assert frames
+        assert not [f for f in frames if "unboundedfollowing" in f[1] and "unboundedpreceding" not in f[0]]

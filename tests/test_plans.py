@@ -5,7 +5,8 @@ import re
 from eventstate.plans import analytics as A
 from eventstate.plans import history as H
 from eventstate.plans import outages as O
-from eventstate.sources.feeds import MONITORING_SCHEMA, read_monitoring, read_provisioning
+from eventstate.plans import report as R
+from eventstate.sources.feeds import MONITORING_SCHEMA, read_monitoring, read_provisioning, read_report_requests
 
 
 def plan(df):
@@ -40,3 +41,10 @@ def test_no_window_is_read_to_its_end_for_each_row(spark, small_tables):
         frames = re.findall(r"specifiedwindowframe\(\w+, (.*?), (\S+?\$?(?:\(\))?)\)", plan(df))
         assert frames
         assert not [f for f in frames if "unboundedfollowing" in f[1] and "unboundedpreceding" not in f[0]]
+
+
+def test_text_times_are_not_parsed_for_each_cutoff(spark, small_tables):
+    m, p, r = (read(spark, small_tables) for read in (read_monitoring, read_provisioning, read_report_requests))
+    for df in [R.affected_at_cutoffs(m, p, r), R.status_at_cutoffs(m, r)]:
+        compared = re.findall(r"lambdafunction\(\(lambda \S+ < (\w+)", plan(df))
+        assert compared and set(compared) == {"lambda"}

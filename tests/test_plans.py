@@ -6,7 +6,12 @@ from eventstate.plans import analytics as A
 from eventstate.plans import history as H
 from eventstate.plans import outages as O
 from eventstate.plans import report as R
-from eventstate.sources.feeds import MONITORING_SCHEMA, read_monitoring, read_provisioning, read_report_requests
+from eventstate.sources.feeds import (
+    MONITORING_SCHEMA,
+    read_monitoring,
+    read_provisioning,
+    read_report_requests,
+)
 
 
 def plan(df):
@@ -48,3 +53,9 @@ def test_text_times_are_not_parsed_for_each_cutoff(spark, small_tables):
     for df in [R.affected_at_cutoffs(m, p, r), R.status_at_cutoffs(m, r)]:
         compared = re.findall(r"lambdafunction\(\(lambda \S+ < (\w+)", plan(df))
         assert compared and set(compared) == {"lambda"}
+
+
+def test_text_times_are_parsed_once_for_each_row(spark, small_tables):
+    m = read_monitoring(spark, small_tables)
+    for df in [A.outage_duration_histogram(m), O.latest_status(m)]:
+        assert plan(df).count("RLIKE") == 1

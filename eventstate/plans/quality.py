@@ -15,6 +15,8 @@ from eventstate.functions.predicates import is_known_segment, is_known_status, i
 from eventstate.functions.timeparse import epoch_seconds, parse_instant
 
 LINE = ["source_file", "line_no"]
+# Neighbouring lines of a file that share a row while their copies are counted.
+LINES_COUNTED_TOGETHER = 16
 
 # Quarantine reasons, in the order the checks run.
 NULL_SERVICE = "null_service"
@@ -72,14 +74,21 @@ def write_split(clean: DataFrame, quarantine: DataFrame, clean_path: str, quaran
 
 
 def duplicate_deliveries(raw_mon: DataFrame, raw_prov: DataFrame) -> DataFrame:
-    """Lines delivered more than once, per feed, with the number of copies."""
+    """Lines delivered more than once, per feed, with the number of copies.
+
+    Neighbouring lines of a file are counted in one row, so few groups are held at a time.
+    """
 
     def repeated(df: DataFrame, stream: str) -> DataFrame:
+        place = F.pmod("line_no", F.lit(LINES_COUNTED_TOGETHER))
+        counts = [F.count_if(place == i).alias(f"__n{i}") for i in range(LINES_COUNTED_TOGETHER)]
         return (
-            df.groupBy(*LINE)
-            .agg(F.count(F.lit(1)).alias("copies"))
+            df.groupBy("source_file", (F.col("line_no") - place).alias("__from"))
+            .agg(*counts)
+            .where(F.greatest(*[F.col(f"__n{i}") for i in range(LINES_COUNTED_TOGETHER)]) > 1)
+            .select("source_file", "__from", F.posexplode(F.array(*[f"__n{i}" for i in range(LINES_COUNTED_TOGETHER)])).alias("__i", "copies"))
             .where(F.col("copies") > 1)
-            .select(F.lit(stream).alias("stream"), *LINE, "copies")
+            .select(F.lit(stream).alias("stream"), "source_file", (F.col("__from") + F.col("__i")).alias("line_no"), "copies")
         )
 
     return repeated(raw_mon, "monitoring").unionByName(repeated(raw_prov, "provisioning"))

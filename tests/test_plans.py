@@ -5,11 +5,14 @@ import re
 from eventstate.plans import analytics as A
 from eventstate.plans import history as H
 from eventstate.plans import outages as O
+from eventstate.plans import quality as Q
 from eventstate.plans import report as R
 from eventstate.sources.feeds import (
     MONITORING_SCHEMA,
     read_monitoring,
     read_provisioning,
+    read_raw_monitoring,
+    read_raw_provisioning,
     read_report_requests,
 )
 
@@ -59,3 +62,12 @@ def test_text_times_are_parsed_once_for_each_row(spark, small_tables):
     m = read_monitoring(spark, small_tables)
     for df in [A.outage_duration_histogram(m), O.latest_status(m)]:
         assert plan(df).count("RLIKE") == 1
+
+
+def groups_by_line(df):
+    return re.search(r"keys=\[[^\]]*\bline_no#", plan(df)) is not None
+
+
+def test_repeated_lines_are_found_without_a_group_for_each_line(spark, small_tables):
+    raw = read_raw_monitoring(spark, small_tables), read_raw_provisioning(spark, small_tables)
+    assert not groups_by_line(Q.duplicate_deliveries(*raw))

@@ -140,16 +140,27 @@ def late_arrivals(mon: DataFrame) -> DataFrame:
 
 
 def file_ingest_audit(raw_mon: DataFrame, raw_prov: DataFrame) -> DataFrame:
-    """Rows, distinct lines, bad times, NULL services and bad values per drop file."""
+    """Rows, distinct lines, bad times, NULL services and bad values per drop file.
+
+    The distinct lines are bits of a number for every 64 neighbouring ones.
+    """
 
     def audit(df: DataFrame, stream: str, bad_value: Column) -> DataFrame:
-        return df.groupBy("source_file").agg(
+        place = F.pmod("line_no", F.lit(64))
+        counts = {
+            "rows": F.count(F.lit(1)),
+            "bad_time": F.count_if(parse_instant("time").isNull()),
+            "null_service": F.count_if(F.col("service_id").isNull()),
+            "bad_value": F.count_if(bad_value),
+        }
+        blocks = df.groupBy("source_file", (F.col("line_no") - place).alias("__from")).agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("__lines"),
+            *[count.alias(name) for name, count in counts.items()],
+        )
+        return blocks.groupBy("source_file").agg(
             F.lit(stream).alias("stream"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("line_no").alias("distinct_lines"),
-            F.count(F.when(parse_instant("time").isNull(), F.lit(1))).alias("bad_time"),
-            F.count(F.when(F.col("service_id").isNull(), F.lit(1))).alias("null_service"),
-            F.count(F.when(bad_value, F.lit(1))).alias("bad_value"),
+            F.sum(F.coalesce(F.bit_count("__lines"), F.lit(0))).cast("long").alias("distinct_lines"),
+            *[F.sum(name).alias(name) for name in counts],
         )
 
     mon_bad = ~is_known_status("status")

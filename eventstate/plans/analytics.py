@@ -42,6 +42,7 @@ from eventstate.plans.outages import (
     latest_status,
     outage_periods,
 )
+from eventstate.plans.quality import is_copy
 
 
 def _real(df: DataFrame) -> DataFrame:
@@ -452,17 +453,18 @@ def approx_frequent_failing_services(
 
 
 def service_activity_span(mon: DataFrame) -> DataFrame:
-    """First and last observation, distinct lines and DOWN lines per service (no cutoff)."""
-    lines = (
-        keyed_rows(mon)
-        .groupBy("service_id", "source_file", "line_no")
-        .agg(F.min("time").alias("time"), F.max(F.col("status") == STATUS_DOWN).alias("is_down"))
-    )
+    """First and last observation, distinct lines and DOWN lines per service (no cutoff).
+
+    Copies of a line are told by their neighbours in file order, as a table of all
+    lines seen would outgrow a task's memory.
+    """
+    in_file = Window.partitionBy("service_id", "source_file").orderBy("line_no")
+    lines = keyed_rows(mon).withColumn("__copy", is_copy(in_file)).where(~F.col("__copy"))
     return lines.groupBy("service_id").agg(
         F.min("time").alias("first_seen"),
         F.max("time").alias("last_seen"),
         F.count(F.lit(1)).alias("observations"),
-        F.count(F.when(F.col("is_down"), F.lit(1))).alias("down_observations"),
+        F.count_if(F.col("status") == STATUS_DOWN).alias("down_observations"),
     )
 
 

@@ -8,7 +8,7 @@ keep exactly what arrived.  An input line is named by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventstate.functions.predicates import is_known_segment, is_known_status, is_real_customer
@@ -25,6 +25,11 @@ BAD_STATUS = "bad_status"
 BAD_SEGMENT = "bad_segment"
 
 
+def is_copy(in_file: WindowSpec) -> Column:
+    """Whether a line repeats the one before it, in a window over lines of one file in their order."""
+    return F.coalesce(F.lag("line_no").over(in_file) == F.col("line_no"), F.lit(False))
+
+
 def monitoring_failure(raw: DataFrame) -> Column:
     """First failing check of a raw monitoring row, NULL when the row is valid."""
     return (

@@ -76,3 +76,7 @@ def test_repeated_lines_are_found_without_a_group_for_each_line(spark, small_tab
 def test_lines_of_a_file_are_counted_without_a_group_for_each(spark, small_tables):
     raw = read_raw_monitoring(spark, small_tables), read_raw_provisioning(spark, small_tables)
     assert not groups_by_line(Q.file_ingest_audit(*raw))
+
+
+def test_observations_are_counted_without_a_group_for_each_line(spark, small_tables):
+    assert not groups_by_line(A.service_activity_span(read_monitoring(spark, small_tables)))

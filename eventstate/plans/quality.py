@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventstate.functions.predicates import is_known_segment, is_known_status, is_real_customer
 from eventstate.functions.timeparse import epoch_seconds, parse_instant
+from eventstate.plans.outages import keyed_rows
 
 LINE = ["source_file", "line_no"]
 # Neighbouring lines of a file that share a row while their copies are counted.
@@ -111,30 +112,26 @@ def late_arrivals(mon: DataFrame) -> DataFrame:
 
     Arrival order is (file stamp, line_no) and files sharing a stamp are not
     ordered against each other.  The greatest earlier-arrived time combines a
-    prefix maximum over earlier stamps (one row per service and stamp) with a
-    running maximum over earlier lines of the same file; neither sorts a
+    prefix maximum over files with an earlier stamp (one row per service and file)
+    with a running maximum over earlier lines of the same file; neither sorts a
     service's whole history in one task.
     """
-    lines = (
-        mon.where(F.col("service_id").isNotNull() & F.col("time").isNotNull())
-        .dropDuplicates(LINE)
+    lines = keyed_rows(mon)
+    earlier = Window.partitionBy("service_id").orderBy("__stamp").rangeBetween(Window.unboundedPreceding, -1)
+    before = (
+        lines.groupBy("service_id", "source_file")
+        .agg(F.max("time").alias("__m"))
         .withColumn("__stamp", file_stamp())
+        .select("service_id", "source_file", F.when(F.col("__stamp").isNotNull(), F.max("__m").over(earlier)).alias("__before_file"))
     )
-    per_stamp = lines.groupBy("service_id", "__stamp").agg(F.max("time").alias("__m"))
-    before = per_stamp.select(
-        "service_id",
-        "__stamp",
-        F.max("__m")
-        .over(Window.partitionBy("service_id").orderBy("__stamp").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("__before_stamp"),
-    )
-    in_file = Window.partitionBy("service_id", "source_file").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    scored = lines.withColumn("__before_line", F.max("time").over(in_file)).join(
-        before, ["service_id", "__stamp"], "left"
+    in_file = Window.partitionBy("service_id", "source_file").orderBy("line_no")
+    before_line = F.max("time").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    scored = (
+        lines.withColumns({"__before_line": before_line, "__copy": is_copy(in_file)})
+        .where(~F.col("__copy"))
+        .join(before, ["service_id", "source_file"], "left")
     )
-    latest_before = F.greatest("__before_stamp", "__before_line")
+    latest_before = F.greatest("__before_file", "__before_line")
     return scored.where(latest_before > F.col("time")).select(
         "source_file",
         "line_no",

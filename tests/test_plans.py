@@ -80,3 +80,7 @@ def test_lines_of_a_file_are_counted_without_a_group_for_each(spark, small_table
 
 def test_observations_are_counted_without_a_group_for_each_line(spark, small_tables):
     assert not groups_by_line(A.service_activity_span(read_monitoring(spark, small_tables)))
+
+
+def test_late_lines_are_found_without_a_group_for_each_line(spark, small_tables):
+    assert not groups_by_line(Q.late_arrivals(read_monitoring(spark, small_tables)))

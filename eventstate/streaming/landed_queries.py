@@ -6,6 +6,7 @@ be asked of them: only days up to it are read, and no text is parsed again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +20,30 @@ from eventstate.sources.feeds import MONITORING_SCHEMA, PROVISIONING_SCHEMA
 from eventstate.streaming.feeds import ingest_feeds, read_landed
 
 
-def landed_results(spark: SparkSession, landing_dir: str, cutoff: str = DEFAULT_CUTOFF) -> dict[str, DataFrame]:
-    """Result of each question at ``cutoff``, from the tables below ``landing_dir``."""
+def landed_results(
+    spark: SparkSession,
+    landing_dir: str,
+    cutoff: str = DEFAULT_CUTOFF,
+    keep: Callable[[str, DataFrame], DataFrame] = lambda name, result: result,
+) -> dict[str, DataFrame]:
+    """Result of each question at ``cutoff``, from the tables below ``landing_dir``.
+
+    Some questions start from the result of another.  ``keep`` may store a result when it
+    is named and return the stored rows, so that none is worked out twice.
+    """
     mon = read_landed(spark, f"{landing_dir}/monitoring", MONITORING_SCHEMA, until=cutoff)
     prov = read_landed(spark, f"{landing_dir}/provisioning", PROVISIONING_SCHEMA, until=cutoff)
+    status = keep("latest_status", outages.latest_status(mon, cutoff))
+    assignments = keep("active_assignments", outages.active_assignments(prov, cutoff))
+    periods = keep("outage_periods", outages.outage_periods(mon, cutoff))
+    attributed = keep("attributed_outages", outages.attribute_periods(periods, outages.filter_cutoff(prov, cutoff)))
     return {
-        "latest_status": outages.latest_status(mon, cutoff),
-        "active_assignments": outages.active_assignments(prov, cutoff),
-        "affected_customers": outages.affected_customers(mon, prov, cutoff),
-        "outage_periods": outages.outage_periods(mon, cutoff),
-        "attributed_outages": outages.attributed_outages(mon, prov, cutoff),
-        "business_outages": outages.business_outages(mon, prov, cutoff),
+        "latest_status": status,
+        "active_assignments": assignments,
+        "affected_customers": keep("affected_customers", outages.customers_of_down_services(status, assignments)),
+        "outage_periods": periods,
+        "attributed_outages": attributed,
+        "business_outages": keep("business_outages", outages.outages_of_segment(attributed)),
     }
 
 
@@ -51,11 +65,13 @@ def _summary(name: str, result: DataFrame) -> DataFrame:
 def answer_from_landed(spark: SparkSession, landing_dir: str, results_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Write each result as a table below ``results_dir``; returns one row about each."""
     parse_cutoff(cutoff)
-    summaries = []
-    for name, result in landed_results(spark, landing_dir, cutoff).items():
+
+    def stored(name: str, result: DataFrame) -> DataFrame:
         result.write.mode("overwrite").parquet(f"{results_dir}/{name}")
-        summaries.append(_summary(name, spark.read.schema(result.schema).parquet(f"{results_dir}/{name}")))
-    return reduce(DataFrame.unionByName, summaries)
+        return spark.read.schema(result.schema).parquet(f"{results_dir}/{name}")
+
+    results = landed_results(spark, landing_dir, cutoff, stored)
+    return reduce(DataFrame.unionByName, [_summary(name, result) for name, result in results.items()])
 
 
 def land_and_answer(

@@ -281,3 +281,19 @@ def test_landed_tables_answer_any_cutoff(spark, work):
     assert got["business_outages"][3:] == tuple(stats)
     again = {r[0]: r[1] for r in landed_queries.answer_from_landed(spark, f"{work}/job/landed", f"{work}/later", "2021-04-18T00:00:00Z").collect()}
     assert again["outage_periods"] == O.outage_periods(mon, "2021-04-18T00:00:00Z").count() > got["outage_periods"][0]
+
+
+def test_landed_questions_start_from_stored_results(spark, work):
+    write_files(f"{work}/mon", MON_HEADER, MON_FILES)
+    write_files(f"{work}/prov", PROV_HEADER, PROV_FILES)
+    landed_queries.land_and_answer(spark, f"{work}/mon", f"{work}/prov", f"{work}/job")
+    read = {}
+
+    def keep(name, result):
+        read[name] = {os.path.relpath(os.path.dirname(f), f"file://{work}/job").split("/event_day")[0] for f in result.inputFiles()}
+        return spark.read.schema(result.schema).parquet(f"{work}/job/results/{name}")
+
+    landed_queries.landed_results(spark, f"{work}/job/landed", keep=keep)
+    assert read["affected_customers"] == {"results/latest_status", "results/active_assignments"}
+    assert read["attributed_outages"] == {"results/outage_periods", "landed/provisioning"}
+    assert read["business_outages"] == {"results/attributed_outages"}

@@ -35,12 +35,12 @@ from eventstate.plans.outages import (
     affected_customers,
     attribute_periods,
     attributed_outages,
-    considered_observations,
     duration_seconds,
     filter_cutoff,
     keyed_rows,
     latest_status,
     outage_periods,
+    status_periods,
 )
 from eventstate.plans.quality import is_copy
 
@@ -470,15 +470,15 @@ def service_activity_span(mon: DataFrame) -> DataFrame:
 
 def service_availability(mon: DataFrame, cutoff: Cutoff = DEFAULT_CUTOFF) -> DataFrame:
     """Share of observed time (first considered observation to the cutoff) not in an outage."""
-    t = cutoff_literal(cutoff)
-    first = considered_observations(mon, cutoff).groupBy("service_id").agg(F.min("time").alias("first_seen"))
-    down = outage_periods(mon, cutoff).groupBy("service_id").agg(
-        F.sum("duration_seconds").cast("long").alias("down_seconds")
-    )
-    joined = first.join(down, "service_id", "left").withColumn(
-        "down_seconds", F.coalesce("down_seconds", F.lit(0)).cast("long")
-    ).withColumn("observed_seconds", duration_seconds("first_seen", t))
-    return joined.select(
+    down = F.when(F.col("status") == STATUS_DOWN, F.col("duration_seconds")).otherwise(0)
+    # A service's first period begins with its first observation, so the periods tell both.
+    observed = (
+        status_periods(mon, cutoff)
+        .groupBy("service_id")
+        .agg(F.min("period_start").alias("first_seen"), F.sum(down).cast("long").alias("down_seconds"))
+        .withColumn("observed_seconds", duration_seconds("first_seen", cutoff_literal(cutoff)))
+    )
+    return observed.select(
         "service_id",
         "first_seen",
         "observed_seconds",

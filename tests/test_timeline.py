@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from eventstate.plans import analytics as A
 from eventstate.plans import history as H
 from eventstate.plans import outages as O
 from eventstate.sources.feeds import read_monitoring, read_provisioning
@@ -51,3 +52,7 @@ def test_each_feed_is_read_once(feeds):
     assert shuffles(O.outage_periods(feeds[0])) == (2, 1)
     assert shuffles(O.attributed_outages(*feeds)) == (5, 2)
     assert shuffles(H.customer_downtime_exposure(*feeds)) == (6, 2)
+
+
+def test_availability_reads_the_observations_once(feeds):
+    assert shuffles(A.service_availability(feeds[0]))[1] == 1

@@ -45,15 +45,15 @@ def coverage_steps(
     ).drop("delta")
 
 
-def split_by_day(intervals: DataFrame, start_sec: str, end_sec: str) -> DataFrame:
+def split_by_day(intervals: DataFrame, start_sec: str, end_sec: str, *, keep_empty: bool = False) -> DataFrame:
     """One row per (interval, UTC day it touches) with ``day_seconds``, the
     whole seconds of ``[start, end)`` falling on that day.  Empty intervals
-    produce no row.  Adds ``day`` (date)."""
+    produce no row, or with ``keep_empty`` one of no seconds on the day they
+    start.  Adds ``day`` (date)."""
     first = F.floor(F.col(start_sec) / SECONDS_PER_DAY).cast("int")
     last = F.floor((F.col(end_sec) - 1) / SECONDS_PER_DAY).cast("int")
-    exploded = intervals.where(F.col(end_sec) > F.col(start_sec)).withColumn(
-        "__dayno", F.explode(F.sequence(first, last))
-    )
+    kept = intervals if keep_empty else intervals.where(F.col(end_sec) > F.col(start_sec))
+    exploded = kept.withColumn("__dayno", F.explode(F.sequence(first, F.greatest(first, last))))
     day_start = F.col("__dayno").cast("long") * SECONDS_PER_DAY
     seconds = F.least(F.col(end_sec), day_start + SECONDS_PER_DAY) - F.greatest(F.col(start_sec), day_start)
     return exploded.withColumn("day_seconds", seconds.cast("long")).withColumn(

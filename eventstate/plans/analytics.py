@@ -499,19 +499,12 @@ def _period_seconds(periods: DataFrame) -> DataFrame:
 def daily_downtime_by_service(mon: DataFrame, cutoff: Cutoff = DEFAULT_CUTOFF) -> DataFrame:
     """Outage seconds per service and UTC day, splitting outages at midnight."""
     periods = _period_seconds(outage_periods(mon, cutoff))
-    seconds = (
-        split_by_day(periods, "__s", "__e")
+    starts_here = F.col("day") == utc_day("downtime_start")
+    return (
+        split_by_day(periods, "__s", "__e", keep_empty=True)
         .groupBy("service_id", "day")
-        .agg(F.sum("day_seconds").cast("long").alias("down_seconds"))
-    )
-    starts = periods.groupBy("service_id", utc_day("downtime_start").alias("day")).agg(
-        F.count(F.lit(1)).alias("outages_started")
-    )
-    return seconds.join(starts, ["service_id", "day"], "left").select(
-        "service_id",
-        "day",
-        "down_seconds",
-        F.coalesce("outages_started", F.lit(0)).cast("long").alias("outages_started"),
+        .agg(F.sum("day_seconds").cast("long").alias("down_seconds"), F.count_if(starts_here).alias("outages_started"))
+        .where(F.col("down_seconds") > 0)
     )
 
 

@@ -56,3 +56,14 @@ def test_each_feed_is_read_once(feeds):
 
 def test_availability_reads_the_observations_once(feeds):
     assert shuffles(A.service_availability(feeds[0]))[1] == 1
+
+
+def test_daily_downtime_finds_the_outages_once(feeds):
+    assert shuffles(A.daily_downtime_by_service(feeds[0])) == (3, 1)
+
+
+def test_an_outage_of_no_seconds_counts_only_on_days_with_downtime(spark):
+    """Made-up feed: "s" has one outage of no whole second beside a longer one, "t" has only such an outage."""
+    m = mon(spark, [(at(1.2), "s", "DOWN"), (at(1.7), "s", "UP"), (at(5), "s", "DOWN"), (at(9), "s", "UP"), (at(1.2), "t", "DOWN"), (at(1.7), "t", "UP")])
+    got = A.daily_downtime_by_service(m, at(60)).drop("day")
+    assert rows(got) == [("s", 4, 2)]

@@ -513,29 +513,37 @@ def hourly_down_services(mon: DataFrame, cutoff: Cutoff = DEFAULT_CUTOFF) -> Dat
 
     A sweep over hour boundaries: a period adds one from the first full hour
     at or after its start and removes it at the first full hour at or after
-    its end; periods still open at the cutoff never close.  Only one row per
-    hour ever reaches the ordered step.
+    its end; periods still open at the cutoff never close.  The periods are
+    read once, and only one row per hour ever reaches the ordered step.
     """
-    t = cutoff_literal(cutoff)
-    periods = _period_seconds(outage_periods(mon, cutoff, with_open_flag=True))
     h = SECONDS_PER_HOUR
 
-    def ceil_hour(c: F.Column) -> F.Column:
-        return (F.floor((c + F.lit(h - 1)) / F.lit(h)) * F.lit(h)).cast("long")
-
-    opens = periods.select(ceil_hour(F.col("__s")).alias("sec"), F.lit(1).alias("delta"))
-    closes = periods.where(~F.col("still_open")).select(ceil_hour(F.col("__e")).alias("sec"), F.lit(-1).alias("delta"))
-    deltas = opens.unionByName(closes).groupBy("sec").agg(F.sum("delta").alias("delta"))
-    bounds = periods.agg(
-        (F.floor(F.min("__s") / F.lit(h)) * F.lit(h)).cast("long").alias("lo"),
-        (F.floor(epoch_seconds(t) / F.lit(h)) * F.lit(h)).cast("long").alias("hi"),
-    ).where(F.col("lo").isNotNull() & (F.col("lo") <= F.col("hi")))
-    hours = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(h).cast("long"))).alias("sec"))
-    # One row per hour of the span: the running total is over hours, not periods.
-    w = Window.orderBy("sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def full_hour(c: Column) -> Column:
+        return (F.floor(c / F.lit(h)) * F.lit(h)).cast("long")
+
+    def step(sec: Column, delta: int) -> Column:
+        return F.struct(sec.alias("sec"), F.lit(delta).alias("delta"))
+
+    last_hour = full_hour(epoch_seconds(cutoff_literal(cutoff)))
+    closes = F.when(~F.col("still_open"), full_hour(F.col("__e") + F.lit(h - 1)))
+    steps = F.array(
+        step(full_hour(F.col("__s")), 0),  # the hour of the first start has a row, whether or not one is down at it
+        step(full_hour(F.col("__s") + F.lit(h - 1)), 1),
+        step(closes, -1),
+    )
+    deltas = (
+        _period_seconds(outage_periods(mon, cutoff, with_open_flag=True))
+        .select(F.inline(steps))
+        .where(F.col("sec") <= last_hour)
+        .groupBy("sec")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    w = Window.orderBy("sec")
+    until = F.coalesce(F.lead("sec").over(w) - F.lit(h), last_hour)
     return (
-        hours.join(deltas, "sec", "left")
-        .withColumn("services_down", F.sum(F.coalesce("delta", F.lit(0))).over(w))
+        deltas.withColumn("services_down", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("__until", until)
+        .withColumn("sec", F.explode(F.sequence(F.col("sec"), F.col("__until"), F.lit(h).cast("long"))))
         .select(seconds_to_timestamp("sec").alias("hour"), F.col("services_down").cast("long"))
     )
 
